@@ -101,6 +101,26 @@ def business_gain(pred: DataFrame, label: str = "label", prediction: str = "pred
     return c.select("TP", "FP", "FN", gain_expr(F.col("TP"), F.col("FP"), F.col("FN")).alias("gain"))
 
 
+def rule_gains(pred: DataFrame, rules: dict, label: str = "label") -> DataFrame:
+    """TP, FP, FN and business gain of several prediction rules over the same rows.
+
+    ``rules`` maps a rule name to a 0/1 prediction column expression; one row per rule.
+    """
+    spark = pred.sparkSession
+    y = F.col(label)
+    long = pred.select(y.alias("label"), F.explode(F.array(*[
+        F.struct(F.lit(name).alias("rule"), expr.cast("int").alias("p")) for name, expr in rules.items()
+    ])).alias("r")).select("label", "r.rule", F.col("r.p").alias("p"))
+    yy, p = F.col("label"), F.col("p")
+    c = long.groupBy("rule").agg(
+        F.count_if((yy == 1) & (p == 1)).alias("TP"),
+        F.count_if((yy == 0) & (p == 1)).alias("FP"),
+        F.count_if((yy == 1) & (p == 0)).alias("FN"))
+    names = spark.createDataFrame([(n,) for n in rules], "rule string")
+    c = names.join(c, on="rule", how="left").na.fill(0, ["TP", "FP", "FN"])
+    return c.select("rule", "TP", "FP", "FN", gain_expr(F.col("TP"), F.col("FP"), F.col("FN")).alias("gain"))
+
+
 class BusinessGainEvaluator(Evaluator):
     """Spark ML evaluator for the business gain (larger is better), recall or F1 of
     class 1, so tuning can optimise the same cost-based score the study reports."""

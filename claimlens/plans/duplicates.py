@@ -1,9 +1,5 @@
-"""Duplicate-claim jobs and the duplicate stand-in rule.
-
-The stand-in rule flags a labelled provider when two of its current train
-claims share patient and codes.  It is the simplest screening rule in the study
-and the yardstick for the learned models' confusion counts and business gain.
-"""
+"""Duplicate-claim jobs: per-claim flags, repeat rates, per-provider counts and
+the overlap between duplicate filing and fraud labels."""
 
 from __future__ import annotations
 
@@ -11,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import duplicates as dup
-from claimlens.operators import metrics
 from claimlens.operators.labels import labelled_providers
 from claimlens.plans.common import DUP_COLUMNS, claims, labels
 
@@ -58,54 +53,6 @@ def duplicate_fraud_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
                       .alias("fraud_fraction"))
 
 
-def duplicate_rule_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """(Provider, label, predicted) for every labelled provider: predicted 1 when two
-    of its current train claims share patient and codes, else 0."""
-    lab = labelled_providers(labels(spark, source_dir))
-    flagged = dup.providers_with_duplicates(claims(spark, source_dir, DUP_COLUMNS, split="train"))
-    flagged = flagged.withColumn("predicted", F.lit(1))
-    return lab.join(flagged, on="Provider", how="left").select(
-        "Provider", F.col("PotentialFraud").alias("label"),
-        F.coalesce(F.col("predicted"), F.lit(0)).cast("int").alias("predicted"))
-
-
-def confusion_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """TP, FP, FN and TN of the duplicate stand-in rule."""
-    return metrics.confusion_counts(duplicate_rule_predictions(spark, source_dir))
-
-
-def binary_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recall, precision, F1 and accuracy of the duplicate stand-in rule."""
-    return metrics.binary_metrics(duplicate_rule_predictions(spark, source_dir))
-
-
-def classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-class and averaged precision, recall, F1 and support of the stand-in rule."""
-    return metrics.classification_report(duplicate_rule_predictions(spark, source_dir))
-
-
-def business_gain(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Business gain of the stand-in rule beside flagging every and no provider."""
-    pred = duplicate_rule_predictions(spark, source_dir)
-    rules = pred.select(
-        "label",
-        F.explode(F.array(
-            F.struct(F.lit("duplicates").alias("rule"), F.col("predicted").alias("p")),
-            F.struct(F.lit("flag_all").alias("rule"), F.lit(1).alias("p")),
-            F.struct(F.lit("flag_none").alias("rule"), F.lit(0).alias("p")),
-        )).alias("r"),
-    ).select("label", "r.rule", F.col("r.p").alias("predicted"))
-    y, p = F.col("label"), F.col("predicted")
-    c = rules.groupBy("rule").agg(
-        F.count_if((y == 1) & (p == 1)).alias("TP"),
-        F.count_if((y == 0) & (p == 1)).alias("FP"),
-        F.count_if((y == 1) & (p == 0)).alias("FN"),
-    )
-    names = spark.createDataFrame([("duplicates",), ("flag_all",), ("flag_none",)], "rule string")
-    c = names.join(c, on="rule", how="left").na.fill(0, ["TP", "FP", "FN"])
-    return c.select("rule", "TP", "FP", "FN", metrics.gain_expr(F.col("TP"), F.col("FP"), F.col("FN")).alias("gain"))
-
-
 def provider_duplicate_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per labelled train provider with claims: DuplicateClaims and their rounded share."""
     per = dup.provider_duplicate_features(claims(spark, source_dir, DUP_COLUMNS, split="train"))
