@@ -55,7 +55,11 @@ def knn(ref: DataFrame, queries: DataFrame, id_col: str, features: Sequence[str]
     spans = [stats[f"hi{i}"] - lo[i] for i in range(d)]
     live = [s for s in spans if s > 0] or [1.0]
     volume = math.prod(live)
-    side = (volume * need / stats["D"]) ** (1.0 / len(live))
+    # Cell side such that a ball of one side's radius holds about ``need`` points on
+    # average; the 3^d block around a query then usually settles it in one round.
+    dim = len(live)
+    ball = math.pi ** (dim / 2) / math.gamma(dim / 2 + 1)
+    side = (volume * need / (stats["D"] * ball)) ** (1.0 / dim)
     side = side if side > 0 else 1.0
 
     def cells(df, size):

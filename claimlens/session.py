@@ -30,6 +30,9 @@ def build_session(app: str = "claimlens", master: str | None = None, shuffle_par
     conf = dict(RECOMMENDED_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master and master.startswith("local"):
+        # In local mode the driver JVM does all the work.
+        conf.setdefault("spark.driver.memory", "8g")
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)
