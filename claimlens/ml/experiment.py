@@ -33,14 +33,20 @@ FITTERS: dict[str, Callable[..., M.Scorer]] = {
 }
 # Models trained on rows balanced by oversampling; the SVM and boosting weight classes instead.
 BALANCED = {"logistic", "sgd_logistic", "rbf_svm", "lda", "qda", "forest", "knn"}
+# Models fitted on the compact profile rather than the full design matrix.
+CORE_MODELS = {"qda", "rbf_svm", "boosting"}
+# Models that flag at the business-gain break-even probability.
+GAIN_THRESHOLD = {"forest", "qda"}
 # Small default search grids; larger grids are passed explicitly.
 DEFAULT_GRIDS = {
     "logistic": {"penalty": ["l1", "l2"], "C": [0.237]},
     "forest": {"depth": [4, 8], "trees": [20, 50]},
-    "boosting": {"rate": [0.1, 0.3], "trees": [10, 20], "depth": [3]},
+    "boosting": {"rate": [0.1], "trees": [10, 20], "depth": [3]},
     "linear_svm": {"C": [0.1, 1.0]},
 }
 KNN_KS = list(range(70, 80))
+# Folds used when a single model job tunes itself; grid_search_models may use more.
+TUNING_FOLDS = 3
 
 
 class Prepared:
@@ -132,6 +138,11 @@ def fit(model: str, train: DataFrame, columns: Sequence[str], sampler: str = "ra
         **params) -> M.Scorer:
     """Fit ``model`` on training rows (balanced first when the model expects it)."""
     rows = balance(train, columns, sampler if model in BALANCED else "none", seed)
+    if model in GAIN_THRESHOLD and "odds_factor" not in params:
+        # Balancing multiplies the fraud odds by majority / minority.
+        sizes = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if sampler != "none" and sizes.get(1) and sizes.get(0):
+            params = {**params, "odds_factor": max(sizes.values()) / min(sizes.values())}
     return FITTERS[model](rows, **params)
 
 
@@ -187,7 +198,14 @@ def tune(prep: Prepared, model: str, grid: dict[str, list] | None = None, metric
     Returns the best parameters, their mean fold score and every candidate's score."""
     grid = grid if grid is not None else DEFAULT_GRIDS.get(model, {})
     folds = stratified_folds(prep.train.select("Provider", "label"), "Provider", "label", k, prep.seed)
-    base = prep.core_train if model == "knn" else prep.train
+    columns = prep.columns
+    if model == "knn":
+        base = prep.core_train
+    elif model in CORE_MODELS:
+        base = VectorAssembler(inputCols=list(CORE), outputCol="features").transform(prep.core_train)
+        columns = list(CORE)
+    else:
+        base = prep.train
     data = base.join(folds.select("Provider", "fold"), on="Provider", how="inner").persist()
     if model == "knn":
         ks = grid.get("k", KNN_KS) if grid else KNN_KS
@@ -207,7 +225,7 @@ def tune(prep: Prepared, model: str, grid: dict[str, list] | None = None, metric
             fold_scores = []
             for f in range(k):
                 tr, va = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
-                s = fit(model, tr, prep.columns, sampler, prep.seed, **params)
+                s = fit(model, tr, columns, sampler, prep.seed, **params)
                 fold_scores.append(_score(predictions(s, va), metric))
             scores.append((params, sum(fold_scores) / len(fold_scores)))
     data.unpersist()
@@ -227,8 +245,17 @@ def holdout_predictions(spark: SparkSession, source_dir: str, model: str, preset
             p.update(best)
         pred = knn_predict(prep.core_train, prep.core_test, [p["k"]], prep.seed, sampler)
         return pred.drop("k")
+    if model in CORE_MODELS:
+        # Per-class covariances, kernel features and deep interactions need many rows
+        # per dimension: these models use the compact profile.
+        if tuned:
+            best, _, _ = tune(prep, model, None, metric, sampler, k=TUNING_FOLDS)
+            p.update(best)
+        asm = VectorAssembler(inputCols=list(CORE), outputCol="features")
+        scorer = fit(model, asm.transform(prep.core_train), CORE, sampler, prep.seed, **p)
+        return predictions(scorer, asm.transform(prep.core_test))
     if tuned:
-        best, _, _ = tune(prep, model, None, metric, sampler)
+        best, _, _ = tune(prep, model, None, metric, sampler, k=TUNING_FOLDS)
         p.update(best)
     scorer = fit(model, prep.train, prep.columns, sampler, prep.seed, **p)
     return predictions(scorer, prep.test)

@@ -128,9 +128,10 @@ def fit_lda(train: DataFrame) -> Scorer:
     return _dot_score(w, b)
 
 
-def fit_qda(train: DataFrame, reg: float = 0.01) -> Scorer:
+def fit_qda(train: DataFrame, reg: float = 0.01, odds_factor: float | None = None) -> Scorer:
     """Quadratic discriminant with one covariance per class, shrunk toward the
-    identity by ``reg`` so singular classes stay invertible."""
+    identity by ``reg`` so singular classes stay invertible.  With ``odds_factor``
+    it flags at the gain break-even probability instead of the more likely class."""
     m, d = _class_moments(train)
     params = []
     total = sum(v[0] for v in m.values())
@@ -141,6 +142,10 @@ def fit_qda(train: DataFrame, reg: float = 0.01) -> Scorer:
         cov = (1 - reg) * cov + reg * np.eye(d)
         sign, logdet = np.linalg.slogdet(cov)
         params.append((mu, np.linalg.pinv(cov), logdet, math.log(n / total)))
+    cut = 0.0
+    if odds_factor is not None:
+        t = gain_threshold(odds_factor)
+        cut = math.log(t / (1.0 - t))
 
     @F.pandas_udf(T.DoubleType())
     def qda(xs: pd.Series) -> pd.Series:
@@ -149,18 +154,37 @@ def fit_qda(train: DataFrame, reg: float = 0.01) -> Scorer:
         for mu, inv, logdet, prior in params:
             z = x - mu
             ll.append(-0.5 * np.einsum("ij,jk,ik->i", z, inv, z) - 0.5 * logdet + prior)
-        return pd.Series((ll[1] > ll[0]).astype(float))
+        return pd.Series((ll[1] - ll[0] > cut).astype(float))
 
     def score(df: DataFrame) -> DataFrame:
         return df.withColumn("prediction", qda(vector_to_array("features")))
     return score
 
 
-def fit_forest(train: DataFrame, trees: int = 50, depth: int = 8, seed: int = 0) -> Scorer:
-    """Random forest of entropy-split trees on sqrt(d) random features per split."""
+def gain_threshold(odds_factor: float = 1.0, value: float = 1876.7, cost: float = 160.0) -> float:
+    """Probability above which flagging a provider raises the expected business gain.
+
+    Flagging a fraudulent provider adds 2V to the gain's numerator (one TP more, one
+    FN less) and flagging anyone costs c, so the break-even fraud probability is
+    c / (2V).  A model fitted on rows whose fraud odds were multiplied by
+    ``odds_factor`` (oversampling or class weights) reports odds scaled by the same
+    factor, so the threshold moves with it."""
+    p = cost / (2.0 * value)
+    odds = p / (1.0 - p) * odds_factor
+    return odds / (1.0 + odds)
+
+
+def fit_forest(train: DataFrame, trees: int = 50, depth: int = 8, seed: int = 0,
+               odds_factor: float | None = None) -> Scorer:
+    """Random forest of entropy-split trees on sqrt(d) random features per split.
+    With ``odds_factor`` the forest flags at the gain break-even probability."""
     rf = RandomForestClassifier(numTrees=trees, maxDepth=depth, impurity="entropy", featureSubsetStrategy="sqrt",
                                 seed=seed)
-    return _mllib(rf.fit(train))
+    model = rf.fit(train)
+    if odds_factor is not None:
+        t = gain_threshold(odds_factor)
+        model.setThresholds([1.0 - t, t])
+    return _mllib(model)
 
 
 def fit_boosting(train: DataFrame, pos_weight: float = 600.0, rate: float = 0.1, trees: int = 20, depth: int = 3,

@@ -13,7 +13,8 @@ def prep(spark, sf001):
     return Prepared(spark, sf001)
 
 
-@pytest.mark.parametrize("model", ["logistic", "lda"])
+@pytest.mark.parametrize("model", ["logistic", "sgd_logistic", "linear_svm", "lda", "qda", "rbf_svm", "forest",
+                                   "boosting"])
 def test_gain_beats_flagging_nobody(spark, sf001, prep, model):
     pred = holdout_predictions(spark, sf001, model, prep=prep)
     assert pred.count() == prep.test.count()
