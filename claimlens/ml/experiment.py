@@ -130,8 +130,11 @@ def balance(train: DataFrame, columns: Sequence[str], sampler: str, seed: int) -
         out = raw
     else:
         raise ValueError(sampler)
-    out = out.repartition(partitions_for(out.count()))
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(out)
+    # Materialise the balanced rows once: iterative fitters scan them many times.
+    out = VectorAssembler(inputCols=list(columns), outputCol="features").transform(
+        out.repartition(partitions_for(out.count()))).persist()
+    out.count()
+    return out
 
 
 def fit(model: str, train: DataFrame, columns: Sequence[str], sampler: str = "random", seed: int = 42,
