@@ -47,8 +47,8 @@ def name_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     keyed = stored(data.select("id", F.sha2("data", 256).alias("text_sha256"),
                                F.transform("starts", lambda i: key(block(i))).alias("keys")), "block-keys")
-    blocks = data.select("id", F.explode(F.transform("starts", lambda i: F.struct(
-        i.alias("pos"), key(block(i)).alias("key"), block(i).alias("block")))).alias("b")).select("id", "b.*")
+    blocks = data.select("id", F.sha2("data", 256).alias("sha"), F.explode(F.transform("starts", lambda i: F.struct(
+        i.alias("pos"), key(block(i)).alias("key"), block(i).alias("block")))).alias("b")).select("id", "sha", "b.*")
     names = stored(_numbered(blocks.select("key", "block").distinct(), "key", "block").select("key", "name"),
                    "block-names")
     shared_key = names.groupBy("key").count().where("count > 1")
@@ -57,10 +57,9 @@ def name_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         level = spread.join(names, "key")
     else:
         names = _numbered(blocks.select("block").distinct(), "block")
-        by_bytes = blocks.join(names, "block").select(F.col("id").alias("_id"), "pos", "key", "name").distinct()
-        level = spread.alias("s").join(by_bytes.alias("b"), F.col("s.id").eqNullSafe(F.col("_id"))
-                                       & (F.col("s.pos") == F.col("b.pos")) & (F.col("s.key") == F.col("b.key")))
-        level = level.select("s.*", "name")
+        by_bytes = blocks.join(names, "block").select(F.col("id").alias("_id"), "sha", "pos", "name").distinct()
+        level = spread.join(by_bytes, (F.col("text_sha256") == F.col("sha")) & F.col("id").eqNullSafe(F.col("_id"))
+                            & (spread.pos == by_bytes.pos)).drop(by_bytes.pos)
     level = stored(level.select("id", "text_sha256", "n", "pos", "name"), "named-blocks")
     single = level.where("n = 1").select("id", "text_sha256", F.lit(0).alias("level"), "name")
     return single.unionByName(_fold_pairs(level.where("n > 1"), keyed.where(F.size("keys") > 1)))

@@ -92,7 +92,8 @@ def fit_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS, ma
     vocabulary = telling_words(rows, last)
     if not vocabulary:
         return Chain([], [last], [])
-    data = _word_vectors(rows, vocabulary).drop("words").coalesce(4).cache()
+    # Each step's rows are written, so later steps carry neither its plan nor its models.
+    data = stored(_word_vectors(rows, vocabulary).drop("words").coalesce(4), "word-vectors")
     models = []
 
     def fit(rows: DataFrame, category: str) -> LogisticRegressionModel:
@@ -108,12 +109,8 @@ def fit_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS, ma
                 wider = unseen[0]
                 for more in unseen[1:]:
                     wider = wider.unionByName(more)
-                wider = wider.coalesce(4).cache()
-                wider.count()
-                data.unpersist()
-                data = wider
+                data = stored(wider.coalesce(4), "category-probabilities")
             models.append(whole.result())
-    data.unpersist()
     return Chain(vocabulary, categories, models)
 
 

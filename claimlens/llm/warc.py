@@ -132,6 +132,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        store.create_dir(root)
         waiting = (record(*(v.as_py() for v in row)) for b in batches for row in zip(*b.columns, strict=True))
 
         def portion(first: bytes) -> Iterator[bytes]:
