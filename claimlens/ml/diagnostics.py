@@ -50,10 +50,12 @@ def correlation_long(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, s
     mean = s / n
     cov = xx / n - np.outer(mean, mean)
     sd = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    ends = df.select(*columns).dropna().agg(*[f(c) for c in columns for f in (F.min, F.max)]).first()
+    constant = [a == b for a, b in zip(ends[::2], ends[1::2])]
     rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            if sd[i] <= 1e-12 * max(1.0, abs(mean[i])) or sd[j] <= 1e-12 * max(1.0, abs(mean[j])):
+            if constant[i] or constant[j] or not sd[i] * sd[j]:
                 rows.append((a, b, None))
             else:
                 rows.append((a, b, float(min(1.0, abs(cov[i, j] / (sd[i] * sd[j]))))))

@@ -8,18 +8,23 @@ on both sides of a fold.
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.ml import models as M
+from claimlens.ml.diagnostics import moments
 from claimlens.ml.neighbors import knn
 from claimlens.ml.prepare import CORE, apply_preset, model_frame, preset_columns, robust_scale, robust_stats
 from claimlens.ml.sampling import draw, random_oversample, stratified_folds, uniform
-from claimlens.operators.metrics import business_gain, binary_metrics
+from claimlens.operators.metrics import scores_by
+from claimlens.session import new_work_dir
 
 FITTERS: dict[str, Callable[..., M.Scorer]] = {
     "logistic": M.fit_logistic,
@@ -33,27 +38,41 @@ FITTERS: dict[str, Callable[..., M.Scorer]] = {
 }
 # Models trained on rows balanced by oversampling; the SVM and boosting weight classes instead.
 BALANCED = {"logistic", "sgd_logistic", "rbf_svm", "lda", "qda", "forest", "knn"}
-# Models fitted on the compact profile rather than the full design matrix.
-CORE_MODELS = {"qda", "rbf_svm", "boosting"}
+# A covariance for each class needs many rows per dimension: the compact profile.
+CORE_MODELS = {"qda"}
 # Models that flag at the business-gain break-even probability.
 GAIN_THRESHOLD = {"forest", "qda"}
-# Small default search grids; larger grids are passed explicitly.
-DEFAULT_GRIDS = {
-    "logistic": {"penalty": ["l1", "l2"], "C": [0.237]},
-    "forest": {"depth": [4, 8], "trees": [20, 50]},
-    "boosting": {"rate": [0.1], "trees": [10, 20], "depth": [3]},
-    "linear_svm": {"C": [0.1, 1.0]},
+# The ends of each family's search range; every combination is tried.  Pass other grids
+# for a finer search.
+GRIDS = {
+    "logistic": {"penalty": ["l1", "l2"], "C": [0.25, 4.5]},
+    "sgd_logistic": {"alpha": [1e-4, 5e-3]},
+    "linear_svm": {"C": [0.1, 2.0]},
+    "rbf_svm": {"C": [1.0, 2.0]},
+    "lda": {},
+    "qda": {"reg": [0.01, 0.1, 0.5]},
+    "forest": {"depth": [4, 8], "trees": [20, 60]},
+    "boosting": {"rate": [0.05, 0.2], "trees": [10, 20], "depth": [2, 4]},
+    "knn": {"k": list(range(70, 80))},
 }
-KNN_KS = list(range(70, 80))
-# Folds used when a single model job tunes itself; grid_search_models may use more.
-TUNING_FOLDS = 3
+FOLDS = 5
+# Each iteration of a fit is a short Spark job, so several fits share the cluster.
+PARALLEL_FITS = 8
+
+
+def written(rows: DataFrame, name: str, partitions: int = 0) -> DataFrame:
+    """``rows`` written once and read back.  A study plans thousands of short jobs over the
+    same rows; read from a table, they don't carry the plan that made them."""
+    path = f"{new_work_dir(rows.sparkSession, 'study')}/{name}"
+    (rows.repartition(partitions) if partitions else rows).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Prepared:
-    """Scaled training and holdout frames of one preset, persisted for repeated fits."""
+    """Scaled training and holdout frames of one preset, written for repeated fits."""
 
     def __init__(self, spark: SparkSession, source_dir: str, preset: str = "final", seed: int = 42):
-        frame = model_frame(spark, source_dir, seed=seed).persist()
+        frame = written(model_frame(spark, source_dir, seed=seed), "providers")
         self.frame = frame
         self.scaled_cols, self.flag_cols = preset_columns(preset)
         self.columns = self.scaled_cols + self.flag_cols
@@ -63,16 +82,23 @@ class Prepared:
         asm = VectorAssembler(inputCols=self.columns, outputCol="features")
         scaled = asm.transform(robust_scale(wide, self.stats))
         self.parts = partitions_for(frame.count())
-        self.train = scaled.where(~F.col("holdout")).repartition(self.parts).persist()
-        self.test = scaled.where(F.col("holdout")).repartition(self.parts).persist()
+        self.train = written(scaled.where(~F.col("holdout")), "train", self.parts)
+        self.test = written(scaled.where(F.col("holdout")), "test", self.parts)
         # The compact profile for neighbour models, scaled on training rows.
         core = frame.select("Provider", "label", "holdout", *CORE)
         core_stats = robust_stats(core.where(~F.col("holdout")), CORE)
         core = robust_scale(core, core_stats)
-        self.core_train = core.where(~F.col("holdout")).repartition(self.parts).persist()
-        self.core_test = core.where(F.col("holdout")).repartition(self.parts).persist()
+        self.core_train = written(core.where(~F.col("holdout")), "core-train", self.parts)
+        self.core_test = written(core.where(F.col("holdout")), "core-test", self.parts)
         self.seed = seed
 
+    def rows(self, model: str, holdout: bool = False) -> tuple[DataFrame, list[str]]:
+        """The training (or holdout) rows that ``model`` reads, and its feature columns."""
+        if model != "knn" and model not in CORE_MODELS:
+            return (self.test if holdout else self.train), self.columns
+        rows = self.core_test if holdout else self.core_train
+        return VectorAssembler(inputCols=list(CORE), outputCol="features").transform(rows), list(CORE)
+
 
 # Provider-level frames are small next to claims; iterative fitters run one Spark
 # job per iteration, so these frames get partitions sized to their rows.
@@ -119,34 +145,47 @@ def smote(train: DataFrame, columns: Sequence[str], neighbor_columns: Sequence[s
 
 
 def balance(train: DataFrame, columns: Sequence[str], sampler: str, seed: int) -> DataFrame:
-    """Balance classes by random oversampling or SMOTE; re-assembles ``features``."""
+    """Balance classes by random oversampling or SMOTE, re-assemble ``features`` and write
+    the rows once: iterative fitters scan them many times."""
     raw = train.select("Provider", "label", *columns)
     if sampler == "random":
         out = random_oversample(raw, "Provider", "label", seed).drop("copy")
     elif sampler == "smote":
-        nbc = [c for c in CORE if c in columns] or list(columns)[:3]
-        out = smote(raw, columns, nbc, 5, seed).drop("synthetic")
+        out = smote_on_axes(raw, columns, seed)
     elif sampler == "none":
         out = raw
     else:
         raise ValueError(sampler)
-    # Materialise the balanced rows once: iterative fitters scan them many times.
-    out = VectorAssembler(inputCols=list(columns), outputCol="features").transform(
-        out.repartition(partitions_for(out.count()))).persist()
-    out.count()
-    return out
+    out = written(out, "balanced", partitions_for(train.count()))
+    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(out)
+
+
+def smote_on_axes(train: DataFrame, columns: Sequence[str], seed: int, axes: int = 3) -> DataFrame:
+    """SMOTE whose neighbours are found on the principal axes of all ``columns``, where a
+    neighbour search stays cheap whatever the number of features."""
+    n, total, products = moments(train, columns)[0]
+    mean = total / n
+    _, vectors = np.linalg.eigh(products / n - np.outer(mean, mean))
+    named = {f"_axis{k}": sum((F.col(c) * F.lit(float(w)) for c, w in zip(columns, v, strict=True)), F.lit(0.0))
+             for k, v in enumerate(vectors.T[::-1][:axes])}
+    wide = train.withColumns(named)
+    return smote(wide, [*columns, *named], list(named), 5, seed).drop("synthetic", *named)
 
 
 def fit(model: str, train: DataFrame, columns: Sequence[str], sampler: str = "random", seed: int = 42,
         **params) -> M.Scorer:
     """Fit ``model`` on training rows (balanced first when the model expects it)."""
     rows = balance(train, columns, sampler if model in BALANCED else "none", seed)
-    if model in GAIN_THRESHOLD and "odds_factor" not in params:
-        # Balancing multiplies the fraud odds by majority / minority.
-        sizes = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-        if sampler != "none" and sizes.get(1) and sizes.get(0):
-            params = {**params, "odds_factor": max(sizes.values()) / min(sizes.values())}
-    return FITTERS[model](rows, **params)
+    return FITTERS[model](rows, **odds(model, train, sampler), **params)
+
+
+def odds(model: str, train: DataFrame, sampler: str) -> dict[str, float]:
+    """For models with a gain threshold: the factor by which balancing multiplies the fraud
+    odds, majority / minority."""
+    if model not in GAIN_THRESHOLD or sampler == "none":
+        return {}
+    sizes = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {"odds_factor": max(sizes.values()) / min(sizes.values())} if sizes.get(1) and sizes.get(0) else {}
 
 
 def predictions(scorer: M.Scorer, rows: DataFrame) -> DataFrame:
@@ -154,84 +193,58 @@ def predictions(scorer: M.Scorer, rows: DataFrame) -> DataFrame:
     return scorer(rows).select("Provider", "label", F.col("prediction").cast("int").alias("predicted"))
 
 
-def _score(pred: DataFrame, metric: str) -> float:
-    if metric == "gain":
-        g = business_gain(pred).first()["gain"]
-        return float(g) if g is not None else float("-inf")
-    return float(binary_metrics(pred).first()[metric])
-
+def knn_predict(train: DataFrame, rows: DataFrame, ks: Sequence[int]) -> DataFrame:
+    """Vote of the k nearest training providers on the core profile, for every k in
+    ``ks``: (Provider, label, k, predicted).
 
-def knn_predict(train: DataFrame, rows: DataFrame, ks: Sequence[int], seed: int = 42,
-                sampler: str = "random", fold_col: str | None = None, extra: int = 0) -> DataFrame:
-    """Majority vote of the k nearest (balanced) training providers on the core
-    profile, for every k in ``ks``: (Provider, label, k, predicted).  Vote ties go
-    to 0.  With ``fold_col``, neighbours from the query's own fold are skipped
-    (``extra`` more neighbours are fetched to make up for them)."""
+    Each voter is a real provider.  Its vote weighs as much as its class is rare, which is
+    what voting among oversampled copies amounts to; ties go to 0.
+    """
     cols = list(CORE)
-    keep = [fold_col] if fold_col else []
-    bal = train.select("Provider", "label", *cols, *keep)
-    if sampler == "random":
-        bal = random_oversample(bal, "Provider", "label", seed)
-        bal = bal.withColumn("_ref", F.concat_ws("#", "Provider", F.col("copy").cast("string")))
-    else:
-        bal = bal.withColumn("_ref", F.col("Provider"))
-    q = rows.select(F.col("Provider").alias("_qp"), *cols, *keep)
-    nb = knn(bal.select("_ref", *cols), q.withColumnRenamed("_qp", "_ref"), "_ref", cols, max(ks) + extra,
-             exclude_self=False)
-    nb = nb.withColumnRenamed("_ref", "_qp")
-    lab = bal.select(F.col("_ref").alias("neighbor"), F.col("label").alias("_nl"),
-                     *[F.col(c).alias("_nf") for c in keep])
-    nb = nb.join(lab, on="neighbor", how="inner")
-    if fold_col:
-        nb = nb.join(q.select("_qp", F.col(fold_col).alias("_qf")), on="_qp", how="inner")
-        nb = nb.where(F.col("_nf") != F.col("_qf"))
-        nb = nb.withColumn("rank", F.row_number().over(Window.partitionBy("_qp").orderBy("rank")))
-    kk = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
-    votes = nb.select("_qp", "rank", "_nl", kk).where(F.col("rank") <= F.col("k"))
-    v = votes.groupBy("_qp", "k").agg(F.sum("_nl").alias("_pos"))
-    pred = v.select(F.col("_qp").alias("Provider"), "k",
-                    (F.col("_pos") * 2 > F.col("k")).cast("int").alias("predicted"))
-    return rows.select("Provider", "label", *keep).join(pred, on="Provider", how="inner")
+    sizes = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    near = knn(train.select("Provider", *cols), rows.select("Provider", *cols), "Provider", cols, max(ks), exclude_self=False)
+    near = near.join(train.select(F.col("Provider").alias("neighbor"), F.col("label").alias("_nl")), on="neighbor")
+    vote = F.when(F.col("_nl") == 1, F.lit(1.0 / sizes.get(1, 1))).otherwise(F.lit(-1.0 / sizes.get(0, 1)))
+    votes = near.select("Provider", "rank", vote.alias("_v"), F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
+    pred = votes.where(F.col("rank") <= F.col("k")).groupBy("Provider", "k").agg(
+        (F.sum("_v") > 1e-12).cast("int").alias("predicted"))
+    return rows.select("Provider", "label").join(pred, on="Provider")
 
 
 def tune(prep: Prepared, model: str, grid: dict[str, list] | None = None, metric: str = "gain",
-         sampler: str = "random", k: int = 5) -> tuple[dict, float, list[tuple[dict, float]]]:
+         sampler: str = "random", k: int = FOLDS) -> tuple[dict, float, list[tuple[dict, float]]]:
     """Grid search with stratified k-fold cross-validation on training providers.
 
-    Returns the best parameters, their mean fold score and every candidate's score."""
-    grid = grid if grid is not None else DEFAULT_GRIDS.get(model, {})
+    Each fold's training rows are balanced once for all candidates, fits run in parallel,
+    and one grouped aggregate scores all predictions.  Returns the best parameters,
+    their mean fold score and every candidate's score."""
+    grid = GRIDS[model] if grid is None else grid
+    candidates = [dict(zip(grid, values, strict=True)) for values in itertools.product(*grid.values())]
+    base, columns = prep.rows(model)
     folds = stratified_folds(prep.train.select("Provider", "label"), "Provider", "label", k, prep.seed)
-    columns = prep.columns
-    if model == "knn":
-        base = prep.core_train
-    elif model in CORE_MODELS:
-        base = VectorAssembler(inputCols=list(CORE), outputCol="features").transform(prep.core_train)
-        columns = list(CORE)
-    else:
-        base = prep.train
-    data = base.join(folds.select("Provider", "fold"), on="Provider", how="inner").persist()
-    if model == "knn":
-        ks = grid.get("k", KNN_KS) if grid else KNN_KS
-        # One search over all training rows; each row then votes with its nearest
-        # neighbours from the other folds only.
-        pred = knn_predict(data, data, ks, prep.seed, sampler, fold_col="fold", extra=max(ks) // (k - 1) + 10)
-        scores = []
-        for kk in ks:
-            fold_scores = [_score(pred.where((F.col("k") == kk) & (F.col("fold") == f)).drop("k", "fold"), metric)
-                           for f in range(k)]
-            scores.append(({"k": kk}, sum(fold_scores) / len(fold_scores)))
-    else:
-        names = list(grid)
-        combos = [dict(zip(names, vals)) for vals in itertools.product(*[grid[n] for n in names])] or [{}]
-        scores = []
-        for params in combos:
-            fold_scores = []
-            for f in range(k):
-                tr, va = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
-                s = fit(model, tr, columns, sampler, prep.seed, **params)
-                fold_scores.append(_score(predictions(s, va), metric))
-            scores.append((params, sum(fold_scores) / len(fold_scores)))
-    data.unpersist()
+    data = written(base.join(folds.select("Provider", "fold"), on="Provider", how="inner"), "folds", prep.parts)
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        if model == "knn":
+            number = F.create_map(*[x for i, c in enumerate(candidates) for x in (F.lit(c["k"]), F.lit(i))])
+            parts = list(pool.map(lambda f: knn_predict(
+                data.where(F.col("fold") != f), data.where(F.col("fold") == f), grid["k"]).select(
+                "label", "predicted", number[F.col("k")].alias("candidate"), F.lit(f).alias("fold")), range(k)))
+        else:
+            used = sampler if model in BALANCED else "none"
+            rows = list(pool.map(lambda f: balance(data.where(F.col("fold") != f), columns, used, prep.seed), range(k)))
+            factors = [odds(model, data.where(F.col("fold") != f), sampler) for f in range(k)]
+
+            def predict(task: tuple[int, int]) -> DataFrame:
+                i, f = task
+                scorer = FITTERS[model](rows[f], **factors[f], **candidates[i])
+                return predictions(scorer, data.where(F.col("fold") == f)).select(
+                    "label", "predicted", F.lit(i).alias("candidate"), F.lit(f).alias("fold"))
+
+            parts = list(pool.map(predict, itertools.product(range(len(candidates)), range(k))))
+    scored = scores_by(functools.reduce(DataFrame.unionByName, parts), ["candidate", "fold"]).groupBy("candidate").agg(
+        F.avg(F.coalesce(metric, F.lit(0.0))).alias("score")).collect()
+    found = {r["candidate"]: r["score"] for r in scored}
+    scores = [(c, found[i]) for i, c in enumerate(candidates) if i in found]
     best = max(scores, key=lambda t: t[1])
     return best[0], best[1], scores
 
@@ -242,23 +255,10 @@ def holdout_predictions(spark: SparkSession, source_dir: str, model: str, preset
     """(Provider, label, predicted) for every holdout provider."""
     prep = prep or Prepared(spark, source_dir, preset)
     p = dict(params or {})
+    if tuned or (model == "knn" and "k" not in p):
+        p.update(tune(prep, model, None, metric, sampler)[0])
+    train, columns = prep.rows(model)
+    test, _ = prep.rows(model, holdout=True)
     if model == "knn":
-        if tuned or "k" not in p:
-            best, _, _ = tune(prep, "knn", None, metric, sampler)
-            p.update(best)
-        pred = knn_predict(prep.core_train, prep.core_test, [p["k"]], prep.seed, sampler)
-        return pred.drop("k")
-    if model in CORE_MODELS:
-        # Per-class covariances, kernel features and deep interactions need many rows
-        # per dimension: these models use the compact profile.
-        if tuned:
-            best, _, _ = tune(prep, model, None, metric, sampler, k=TUNING_FOLDS)
-            p.update(best)
-        asm = VectorAssembler(inputCols=list(CORE), outputCol="features")
-        scorer = fit(model, asm.transform(prep.core_train), CORE, sampler, prep.seed, **p)
-        return predictions(scorer, asm.transform(prep.core_test))
-    if tuned:
-        best, _, _ = tune(prep, model, None, metric, sampler, k=TUNING_FOLDS)
-        p.update(best)
-    scorer = fit(model, prep.train, prep.columns, sampler, prep.seed, **p)
-    return predictions(scorer, prep.test)
+        return knn_predict(train, test, [p["k"]]).drop("k")
+    return predictions(fit(model, train, columns, sampler, prep.seed, **p), test)

@@ -32,7 +32,7 @@ def _mllib(model) -> Scorer:
     return score
 
 
-def fit_logistic(train: DataFrame, C: float = 0.237, penalty: str = "l2", max_iter: int = 100) -> Scorer:
+def fit_logistic(train: DataFrame, C: float = 0.237, penalty: str = "l2", max_iter: int = 40) -> Scorer:
     """Penalised logistic regression; C is the inverse penalty strength on the summed
     loss, so MLlib's mean-loss penalty is 1 / (C * n)."""
     if C <= 0:
@@ -43,7 +43,7 @@ def fit_logistic(train: DataFrame, C: float = 0.237, penalty: str = "l2", max_it
     return _mllib(lr.fit(train))
 
 
-def fit_sgd_logistic(train: DataFrame, alpha: float = 1e-4, max_iter: int = 100) -> Scorer:
+def fit_sgd_logistic(train: DataFrame, alpha: float = 1e-4, max_iter: int = 40) -> Scorer:
     """Mean logistic loss plus alpha / 2 times the squared weights."""
     lr = LogisticRegression(regParam=alpha, elasticNetParam=0.0, standardization=False, maxIter=max_iter)
     return _mllib(lr.fit(train))
@@ -57,7 +57,7 @@ def class_weights(train: DataFrame) -> DataFrame:
     return train.withColumn("w", w)
 
 
-def fit_linear_svm(train: DataFrame, C: float = 1.0, balanced: bool = True, max_iter: int = 100) -> Scorer:
+def fit_linear_svm(train: DataFrame, C: float = 1.0, balanced: bool = True, max_iter: int = 40) -> Scorer:
     """Hinge-loss linear classifier, classes weighted by rows / (2 * class rows)."""
     n = train.count()
     t = class_weights(train) if balanced else train.withColumn("w", F.lit(1.0))

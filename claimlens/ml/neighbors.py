@@ -7,7 +7,7 @@ placed in a grid whose cell side is chosen so that a cell holds about k points
 on average.  Each query point looks at its own cell and the neighbouring ones; when the k-th
 nearest candidate lies within one cell side the answer is exact, since nothing
 outside that block can be closer.  Queries not yet settled (sparse regions,
-outliers) look again on a grid with twice the cell side; settled ones leave
+outliers) look again on a grid with larger cells; settled ones leave
 the loop, so the work per round shrinks with the unsettled set.
 
 Ties in distance are broken by id, so results do not depend on partitioning.
@@ -30,7 +30,7 @@ def _coords(features: Sequence[str]) -> list[str]:
 
 
 def knn(ref: DataFrame, queries: DataFrame, id_col: str, features: Sequence[str], k: int,
-        exclude_self: bool = True, max_rounds: int = 32) -> DataFrame:
+        exclude_self: bool = True) -> DataFrame:
     """For every query row: its ``k`` nearest ``ref`` rows by Euclidean distance over
     ``features`` (ties by id), as (query id, rank, neighbor, distance).  With
     ``exclude_self`` a row is not its own neighbour (ids are compared)."""
@@ -47,13 +47,14 @@ def knn(ref: DataFrame, queries: DataFrame, id_col: str, features: Sequence[str]
     need = k + 1 if exclude_self else k
 
     points = R.groupBy(*xs).agg(F.count(F.lit(1)).alias("_n"))
-    stats = points.agg(F.count(F.lit(1)).alias("D"), *[F.min(x).alias(f"lo{i}") for i, x in enumerate(xs)],
-                       *[F.max(x).alias(f"hi{i}") for i, x in enumerate(xs)]).first()
+    stats = points.agg(F.count(F.lit(1)).alias("D"), *[F.percentile_approx(x, [0.05, 0.95]).alias(f"mid{i}") for i, x in enumerate(xs)]).first()
     if not stats["D"]:
         return spark.createDataFrame([], f"{id_col} string, rank int, neighbor string, distance double")
-    lo = [stats[f"lo{i}"] for i in range(d)]
-    spans = [stats[f"hi{i}"] - lo[i] for i in range(d)]
-    live = [s for s in spans if s > 0] or [1.0]
+    ends = R.select(*xs).unionByName(Q.select(*xs)).agg(*[f(x) for x in xs for f in (F.min, F.max)]).first()
+    lo, spans = list(ends[::2]), [b - a for a, b in zip(ends[::2], ends[1::2])]
+    # Cells fit the bulk of the points, so a few huge providers do not stretch them.
+    bulk = [stats[f"mid{i}"][1] - stats[f"mid{i}"][0] for i in range(d)]
+    live = [b or s for b, s in zip(bulk, spans) if s > 0] or [1.0]
     volume = math.prod(live)
     # Cell side such that a ball of one side's radius holds about ``need`` points on
     # average; the 3^d block around a query then usually settles it in one round.
@@ -72,7 +73,8 @@ def knn(ref: DataFrame, queries: DataFrame, id_col: str, features: Sequence[str]
     settled = None
     pending = Q.select(*xs).distinct()
     size = side
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
         P = cells(points, size)
         probe = cells(pending, size).select(*[F.col(x).alias(q) for x, q in zip(xs, qc)],
                                             *[f"_c{i}" for i in range(d)], F.explode(arr).alias("_o"))
@@ -94,10 +96,14 @@ def knn(ref: DataFrame, queries: DataFrame, id_col: str, features: Sequence[str]
         settled = keep if settled is None else settled.unionByName(keep)
         if last:
             break
-        pending = cand.where(~F.col("_done")).select(*[F.col(q).alias(x) for x, q in zip(xs, qc)]).distinct()
+        # A query without any point around it is not settled either.
+        seen = cand.where(F.col("_done")).select(*[F.col(q).alias(x) for x, q in zip(xs, qc)]).distinct()
+        pending = pending.join(seen, on=xs, how="left_anti").checkpoint(eager=True)
         if pending.limit(1).count() == 0:
             break
-        size *= 2
+        # The few queries still open lie far out: reach them in a few rounds.
+        rounds += 1
+        size *= 2 if rounds < 3 else 16
 
     # Each candidate point contributes at most ``need`` of its smallest ids.
     top_ids = (R.withColumn("_ir", F.row_number().over(Window.partitionBy(*xs).orderBy("_id")))

@@ -37,6 +37,8 @@ PRESETS = {
     "full": dict(drop=[], unscaled=FLAGS, normalise=False),
     "reduced": dict(drop=["Both_Service", "Inpatient", "Outpatient", "Gender2", "Race5", "Inpatient_Count",
                           "Outpatient_Count"], unscaled=["isFraudConnected"], normalise=False),
+    "reduced_gain": dict(drop=["Both_Service", "Inpatient", "Gender2", "Race5"], unscaled=["Outpatient", "isFraudConnected"],
+                         normalise=False),
 }
 # A compact profile used by neighbour models: volume, reach, mix, duplicates and cost.
 CORE = ["Claim_Count", "Patient_Count", "Phys_Count", "Norm_Inpatient_Count", "Duplicate_Claims_Percent", "Avg_Cost"]
@@ -54,7 +56,7 @@ def model_frame(spark: SparkSession, source_dir: str, test: float = 0.2, seed: i
     train_labels = (rows.where(~F.col("holdout"))
                     .select("Provider", F.when(F.col("label") == 1, "Yes").otherwise("No").alias("PotentialFraud"),
                             F.lit("train").alias("split")))
-    net = network_features(claims(spark, source_dir, ["Provider", "AttendingPhysician"]), train_labels)
+    net = network_features(claims(spark, source_dir, ["Provider", "AttendingPhysician"], split="train"), train_labels)
     rows = rows.join(net, on="Provider", how="left")
     rows = rows.withColumn("Service_Code", F.when(F.col("Service_Type") == "Both_Service", 0)
                            .when(F.col("Service_Type") == "Inpatient", 1).otherwise(2))

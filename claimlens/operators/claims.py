@@ -32,11 +32,6 @@ def latest_versions(raw: DataFrame, key: Sequence[str] = ("ClaimID",), order: st
     )
 
 
-def tag_kind(df: DataFrame, kind: str) -> DataFrame:
-    """Add the constant ``PatientType`` naming the source table."""
-    return df.withColumn("PatientType", F.lit(kind))
-
-
 def align_claim_columns(df: DataFrame, kind: str, columns: Iterable[str]) -> DataFrame:
     """Project a claim frame of one kind onto ``columns``; stay columns an outpatient
     table lacks come back as typed nulls."""

@@ -16,13 +16,3 @@ def decode_labels(labels: DataFrame) -> DataFrame:
 def labelled_providers(labels: DataFrame) -> DataFrame:
     """Providers with a usable label: Provider and PotentialFraud (0/1)."""
     return decode_labels(labels).where(F.col("PotentialFraud").isNotNull()).select("Provider", "PotentialFraud")
-
-
-def with_labels(provider_rows: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach the 0/1 label to rows keyed by Provider.
-
-    Callers aggregate claims to provider grain (or a finer key that includes the
-    provider) *before* this join, so a provider filing a large share of all claims
-    contributes a handful of rows rather than a skewed join partition.
-    """
-    return provider_rows.join(labelled_providers(labels), on="Provider", how=how)

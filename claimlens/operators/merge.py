@@ -9,13 +9,15 @@ before that day are filtered out.
 
 Per (PatientType, ClaimID) the snapshot keeps the latest version, the number of
 distinct receipt times seen (``versions``) and the first receipt time.
-Snapshots are written by Spark's commit protocol into their own new folder, so
-a job that dies mid-write leaves no snapshot that looks complete.
+Every attempt writes its snapshot into a new folder, which Spark marks as complete at
+the very end.  A job that dies mid-write leaves a folder without that mark; it is
+ignored, and the next run merges the same days again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,22 +31,23 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_days(spark: SparkSession, state_dir: str) -> list[dt.date]:
-    """Days with a complete snapshot under ``state_dir``, ascending."""
+def _snapshots(spark: SparkSession, state_dir: str) -> dict[dt.date, str]:
+    """The folder of the complete snapshot of each merged day, by ascending day."""
     fs, root = _fs(spark, state_dir)
     if not fs.exists(root):
-        return []
-    days = []
+        return {}
+    found = {}
     jvm = spark.sparkContext._jvm
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if name.startswith("day=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            days.append(dt.date.fromisoformat(name[4:]))
-    return sorted(days)
+            found[dt.date.fromisoformat(name[4:14])] = f"{state_dir.rstrip('/')}/{name}"
+    return dict(sorted(found.items()))
 
 
-def snapshot_path(state_dir: str, day: dt.date) -> str:
-    return f"{state_dir.rstrip('/')}/day={day.isoformat()}"
+def committed_days(spark: SparkSession, state_dir: str) -> list[dt.date]:
+    """Days with a complete snapshot under ``state_dir``, ascending."""
+    return list(_snapshots(spark, state_dir))
 
 
 def merge_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -65,8 +68,8 @@ def merge_claim_versions(spark: SparkSession, versions: DataFrame, state_dir: st
                          through: dt.date | None = None) -> dt.date | None:
     """Merge every day after the last merged one, up to ``through`` (default: all
     received data), into a new snapshot.  Returns the last merged day."""
-    days = committed_days(spark, state_dir)
-    last = days[-1] if days else None
+    snapshots = _snapshots(spark, state_dir)
+    last = max(snapshots, default=None)
     day = F.to_date("received_at")
     pending = versions if last is None else versions.where(day > F.lit(last))
     if through is not None:
@@ -74,15 +77,16 @@ def merge_claim_versions(spark: SparkSession, versions: DataFrame, state_dir: st
     top = pending.agg(F.max(day)).first()[0]
     if top is None:
         return last
-    current = spark.read.parquet(snapshot_path(state_dir, last)) if last is not None else None
+    current = spark.read.parquet(snapshots[last]) if last is not None else None
     merged = merge_versions(current, pending)
-    merged.write.mode("errorifexists").parquet(snapshot_path(state_dir, top))
+    merged.write.mode("errorifexists").parquet(
+        f"{state_dir.rstrip('/')}/day={top.isoformat()}-{uuid.uuid4().hex}")
     return top
 
 
 def read_current(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest complete snapshot."""
-    days = committed_days(spark, state_dir)
-    if not days:
+    snapshots = _snapshots(spark, state_dir)
+    if not snapshots:
         raise FileNotFoundError(f"no merged snapshot under {state_dir}")
-    return spark.read.parquet(snapshot_path(state_dir, days[-1]))
+    return spark.read.parquet(snapshots[max(snapshots)])

@@ -8,8 +8,6 @@ a 20-dollar-an-hour investigator (160 dollars) and each fraudulent provider at
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,28 +119,11 @@ def rule_gains(pred: DataFrame, rules: dict, label: str = "label") -> DataFrame:
     return c.select("rule", "TP", "FP", "FN", gain_expr(F.col("TP"), F.col("FP"), F.col("FN")).alias("gain"))
 
 
-class BusinessGainEvaluator(Evaluator):
-    """Spark ML evaluator for the business gain (larger is better), recall or F1 of
-    class 1, so tuning can optimise the same cost-based score the study reports."""
-
-    metricName = Param(Params._dummy(), "metricName", "gain, recall or f1", typeConverter=TypeConverters.toString)
-    labelCol = Param(Params._dummy(), "labelCol", "label column", typeConverter=TypeConverters.toString)
-    predictionCol = Param(Params._dummy(), "predictionCol", "prediction column", typeConverter=TypeConverters.toString)
-
-    def __init__(self, metricName: str = "gain", labelCol: str = "label", predictionCol: str = "prediction"):
-        super().__init__()
-        self._setDefault(metricName="gain", labelCol="label", predictionCol="prediction")
-        self._set(metricName=metricName, labelCol=labelCol, predictionCol=predictionCol)
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        label, pred = self.getOrDefault("labelCol"), self.getOrDefault("predictionCol")
-        df = dataset.select(F.col(label).cast("int").alias("label"), F.col(pred).cast("int").alias("predicted"))
-        metric = self.getOrDefault("metricName")
-        if metric == "gain":
-            row = business_gain(df).first()
-            return float(row["gain"]) if row["gain"] is not None else float("-inf")
-        row = binary_metrics(df).first()
-        return float(row[metric])
-
-    def isLargerBetter(self) -> bool:
-        return True
+def scores_by(pred: DataFrame, keys: list[str], label: str = "label", prediction: str = "predicted") -> DataFrame:
+    """Business gain, recall and f1 of each group of predictions."""
+    y, p = F.col(label), F.col(prediction)
+    c = pred.groupBy(*keys).agg(F.count_if((y == 1) & (p == 1)).alias("TP"), F.count_if((y == 0) & (p == 1)).alias("FP"),
+                                F.count_if((y == 1) & (p == 0)).alias("FN"))
+    tp, fp, fn = (F.col(x) for x in ("TP", "FP", "FN"))
+    return c.select(*keys, gain_expr(tp, fp, fn).alias("gain"), _div0(tp, tp + fn).alias("recall"),
+                    _div0(2 * tp, 2 * tp + fp + fn).alias("f1"))

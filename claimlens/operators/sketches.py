@@ -1,42 +1,18 @@
-"""Mergeable sketches for very large claim volumes.
-
-``bottom_k_distinct`` estimates distinct counts per group with a k-minimum-values
-sketch: each value is hashed to a uniform number in [0, 1) and only the k smallest
-distinct hashes of a group are kept.  A group with fewer than k distinct values
-is counted exactly; otherwise the estimate is (k - 1) / (k-th smallest hash),
-with a relative standard error of about 1 / sqrt(k - 2).
-
-The sketch is a ``dense_rank() <= k`` filter, which Spark evaluates as a
-partial group limit before the shuffle: each task ships at most k distinct
-hashes per group, so a group with a large share of all rows never moves whole.
-"""
+"""Mergeable sketches for very large claim volumes.  Tasks summarise their own rows, so a
+group with a large share of all rows never moves whole."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TWO_63 = 9.223372036854775808e18
-_TWO_64 = 1.8446744073709551616e19
-
-
-def unit_hash(c: Column) -> Column:
-    """A 64-bit hash of ``c`` mapped to [0, 1)."""
-    return (F.xxhash64(c).cast("double") + F.lit(_TWO_63)) / F.lit(_TWO_64)
-
 
-def bottom_k_distinct(df: DataFrame, by: Sequence[str], value: str, k: int = 4096, name: str = "approx") -> DataFrame:
-    """Per group of ``by``: an estimate of the distinct non-null values of ``value``."""
-    by = list(by)
-    h = df.where(F.col(value).isNotNull()).select(*by, F.xxhash64(F.col(value)).alias("_h"))
-    w = Window.partitionBy(*by).orderBy("_h")
-    kept = h.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k).select(*by, "_h").distinct()
-    agg = kept.groupBy(*by).agg(F.count(F.lit(1)).alias("_d"), F.max("_h").alias("_hk"))
-    u_k = (F.col("_hk").cast("double") + F.lit(_TWO_63)) / F.lit(_TWO_64)
-    est = F.when(F.col("_d") < k, F.col("_d")).otherwise(F.round(F.lit(float(k - 1)) / u_k).cast("bigint"))
-    return agg.select(*by, est.cast("bigint").alias(name))
+def approx_distinct(value: str, log_size: int = 14) -> Column:
+    """Aggregate: estimated distinct non-null values, from a HyperLogLog sketch with
+    2 ** ``log_size`` registers (relative error about 1%; small counts are exact)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, log_size)), F.lit(0)).cast("bigint")
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: Sequence[float],

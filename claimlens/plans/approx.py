@@ -6,22 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators.claims import all_claim_versions
-from claimlens.operators.sketches import approx_quantiles, bottom_k_distinct
+from claimlens.operators.sketches import approx_distinct, approx_quantiles
 from claimlens.plans.common import claims
 from claimlens.schemas import OUTPATIENT
 
 
-def approx_provider_patient_counts(spark: SparkSession, source_dir: str, k: int = 4096) -> DataFrame:
+def approx_provider_patient_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per provider over every received row: estimated distinct patients and
-    physicians (exact below ``k`` distinct values) and the exact row count."""
+    physicians and the exact row count, in one pass."""
     rows = all_claim_versions(spark, source_dir, ["Provider", "BeneID", "AttendingPhysician"])
-    n = rows.groupBy("Provider").agg(F.count(F.lit(1)).alias("claims"))
-    pats = bottom_k_distinct(rows, ["Provider"], "BeneID", k, "patients")
-    phys = bottom_k_distinct(rows, ["Provider"], "AttendingPhysician", k, "physicians")
-    out = n.join(pats, on="Provider", how="left").join(phys, on="Provider", how="left")
-    return out.select("Provider", F.coalesce(F.col("patients"), F.lit(0)).cast("bigint").alias("patients"),
-                      F.coalesce(F.col("physicians"), F.lit(0)).cast("bigint").alias("physicians"),
-                      F.col("claims").cast("bigint"))
+    return rows.groupBy("Provider").agg(approx_distinct("BeneID").alias("patients"),
+                                        approx_distinct("AttendingPhysician").alias("physicians"),
+                                        F.count(F.lit(1)).alias("claims"))
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from claimlens.operators import features as fe
 from claimlens.operators.graph import network_features as graph_network_features
 from claimlens.operators.labels import labelled_providers
 from claimlens.plans.common import claims, labels, patients
+from claimlens.session import new_work_dir
 
 
 def _train_claims(spark: SparkSession, source_dir: str, columns=None) -> DataFrame:
@@ -97,11 +98,14 @@ def provider_missing_physicians(spark: SparkSession, source_dir: str) -> DataFra
         F.count_if(F.col("AttendingPhysician").isNull()).cast("bigint").alias("NoPhysicianCount"))
 
 
-def network_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def network_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Degree, fraud-connected flag, claims without physician and fraudulent
-    neighbours per provider, over current claims of both splits."""
+    neighbours per provider, over current claims of both splits.  The table is
+    written to a folder (by default a new one) and read from there by the feature jobs."""
     c = claims(spark, source_dir, ["Provider", "AttendingPhysician"])
-    return graph_network_features(c, labels(spark, source_dir))
+    path = f"{out_dir or new_work_dir(spark, 'network_features')}/network_features"
+    graph_network_features(c, labels(spark, source_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def provider_features(spark: SparkSession, source_dir: str) -> DataFrame:

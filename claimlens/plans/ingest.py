@@ -47,7 +47,8 @@ def ingest_claims(spark: SparkSession, source_dir: str, out_dir: str | None = No
     rej = rejected[0].unionByName(rejected[1], allowMissingColumns=True)
     rej.write.mode("errorifexists").parquet(f"{out}/quarantine")
     acc.write.mode("errorifexists").partitionBy("split").parquet(f"{out}/claims")
-    return spark.read.parquet(f"{out}/claims").select(*INGEST_COLUMNS)
+    table = spark.read.parquet(f"{out}/claims")
+    return table.select(*INGEST_COLUMNS, *[c for c in table.columns if c not in INGEST_COLUMNS])
 
 
 BENEFICIARY_OUTPUT = [c for c in PATIENT_COLUMNS]

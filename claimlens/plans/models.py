@@ -3,16 +3,15 @@ neighbour search, clustering and the fraud classifiers' holdout predictions."""
 
 from __future__ import annotations
 
-import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimlens.ml import diagnostics
-from claimlens.ml.experiment import Prepared, holdout_predictions, smote as smote_rows
+from claimlens.ml.experiment import PARALLEL_FITS, Prepared, holdout_predictions, smote as smote_rows
 from claimlens.ml.neighbors import knn
 from claimlens.ml.prepare import robust_scale as scale_with, robust_stats
 from claimlens.ml.sampling import random_oversample as oversample
@@ -113,12 +112,6 @@ def approx_nearest_providers(spark: SparkSession, source_dir: str, k: int = 10)
     return knn(s, s, "Provider", cols, k).select("Provider", "rank", "neighbor", "distance")
 
 
-def _model(name: str, **params):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return holdout_predictions(spark, source_dir, name, params=params or None)
-    return job
-
-
 def logistic_fraud_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """L1/L2 logistic regression (C 0.237), penalty tuned on business gain; holdout predictions."""
     return holdout_predictions(spark, source_dir, "logistic", tuned=True)
@@ -135,8 +128,9 @@ def linear_svm_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def knn_fraud_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """k-nearest-neighbour vote (k 75) on the robust-scaled core profile; holdout predictions."""
-    return holdout_predictions(spark, source_dir, "knn", params={"k": 75})
+    """k-nearest-neighbour vote on the robust-scaled core profile, k from 70 to 79 tuned on gain;
+    holdout predictions."""
+    return holdout_predictions(spark, source_dir, "knn")
 
 
 def rbf_svm_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,13 +167,13 @@ def _cluster_input(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _best_kmeans(data: DataFrame, k: int, restarts: int = 10, seed: int = 42):
-    best = None
-    for r in range(restarts):
+    """The best of several seeded runs, and its within-cluster sum of squares."""
+    def run(r: int):
         m = KMeans(k=k, seed=seed + r, maxIter=100, tol=1e-9, initMode="k-means||").fit(data)
-        cost = m.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (m, cost)
-    return best
+        return m, m.summary.trainingCost
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        return min(pool.map(run, range(restarts)), key=lambda t: t[1])
 
 
 def cluster_providers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,14 +193,10 @@ def elbow_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     cols = ["Claim_Count", "Patient_Count", "Avg_Reimbursed"]
     var = data.agg(F.count(F.lit(1)).alias("n"), *[F.var_pop(c).alias(c) for c in cols]).first()
     rows = [(1, float(var["n"] * sum(var[c] or 0.0 for c in cols)))]
-    prev = rows[0][1]
     n = var["n"]
     for k in range(2, 10):
         if k > n:
             rows.append((k, 0.0))
             continue
-        _, cost = _best_kmeans(data, k, restarts=4)
-        cost = min(cost, prev)
-        rows.append((k, float(cost)))
-        prev = cost
+        rows.append((k, float(_best_kmeans(data, k)[1])))
     return spark.createDataFrame(rows, "k int, inertia double")

@@ -24,7 +24,9 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        declared = set(schema.fieldNames())
+        extra = [f for f in spark.read.parquet(path).schema.fields if f.name not in declared]
+        return spark.read.schema(T.StructType([*schema.fields, *extra])).parquet(path)
     if fmt == "csv":
         # Read every column as text, then cast by name: a schema handed to the CSV
         # reader would bind by position instead.

@@ -3,7 +3,7 @@
 import duckdb
 
 from claimlens.plans import approx
-from claimlens.operators.sketches import bottom_k_distinct
+from claimlens.operators.sketches import approx_distinct
 
 
 def test_patient_counts_close_to_exact(spark, sf001):
@@ -25,10 +25,9 @@ def test_patient_counts_close_to_exact(spark, sf001):
                 assert abs(est - true) <= 0.05 * true
 
 
-def test_bottom_k_estimates_large_groups(spark):
-    # 200,000 distinct values in one group, sketch of 4096 hashes.
+def test_distinct_estimate_of_a_large_group(spark):
     df = spark.range(200_000).selectExpr("0 AS g", "CAST(id AS STRING) AS v")
-    est = bottom_k_distinct(df, ["g"], "v", 4096).first()["approx"]
+    est = df.groupBy("g").agg(approx_distinct("v")).first()[1]
     assert abs(est - 200_000) <= 0.05 * 200_000
 
 

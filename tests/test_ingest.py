@@ -1,6 +1,7 @@
 """Ingest quarantines and the restartable version merge."""
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from claimlens.operators.claims import all_claim_versions
 from claimlens.operators.ingest import validate_claims
 from claimlens.operators.merge import committed_days, merge_claim_versions, read_current
-from claimlens.plans.ingest import MERGE_COLUMNS
+from claimlens.plans.ingest import MERGE_COLUMNS, ingest_claims
 from claimlens.schemas import INPATIENT, INPATIENT_SCHEMA
 
 
@@ -61,3 +62,24 @@ def test_merge_resumes_and_replay_changes_nothing(spark, sf0001):
     assert stepwise.select(cols).exceptAll(once.select(cols)).count() == 0
     assert once.select(cols).exceptAll(stepwise.select(cols)).count() == 0
     assert once.count() == versions.select("PatientType", "ClaimID").distinct().count()
+
+
+def test_merge_survives_a_half_written_snapshot(spark, sf0001):
+    versions = all_claim_versions(spark, sf0001, MERGE_COLUMNS[:-2])
+    state = tempfile.mkdtemp(prefix="merge-")
+    day = merge_claim_versions(spark, versions, state)
+    crashed = tempfile.mkdtemp(prefix="merge-")
+    # What a job leaves that died while it wrote its snapshot.
+    os.makedirs(os.path.join(crashed, f"day={day}-0", "_temporary"))
+    assert committed_days(spark, crashed) == []
+    assert merge_claim_versions(spark, versions, crashed) == day
+    assert read_current(spark, crashed).exceptAll(read_current(spark, state)).count() == 0
+
+
+def test_extra_columns_pass_through(spark, sf0001, tmp_path):
+    for name in ("inpatient_claims", "outpatient_claims"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).withColumn("Plan", F.lit("gold")).write.parquet(
+            str(tmp_path / f"{name}.parquet"))
+    accepted = ingest_claims(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert accepted.where("Plan = 'gold'").count() == accepted.count() > 0
+    assert "Plan" in spark.read.parquet(str(tmp_path / "out" / "quarantine")).columns
