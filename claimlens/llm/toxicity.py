@@ -8,12 +8,12 @@ a later model learns how far it can rely on them.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,73 +45,114 @@ def telling_words(labelled: DataFrame, category: str, size: int = VOCABULARY) ->
     return [r.word for r in top.select("word").collect()]
 
 
-@dataclass
-class Chain:
-    """The fitted models in their order."""
+WORDS = regex.compile(r"[\p{L}\p{N}]+")
 
-    vocabulary: list[str]
-    categories: list[str]
-    models: list[LogisticRegressionModel]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` (with a words column) plus a probability column p_<category> for each."""
-        if not self.models:
-            return rows.withColumns({f"p_{c}": F.lit(0.0) for c in self.categories})
-        rows = _word_vectors(rows, self.vocabulary)
-        for k, model in enumerate(self.models):
-            rows = _predict(model, _inputs(rows, self.categories[:k]), self.categories[k])
-        return rows.drop("word_vector")
+def told(text: str | None, number: dict[str, int]) -> list[int]:
+    """Numbers of the vocabulary's words that stand in ``text``."""
+    return sorted({number[w] for w in WORDS.findall((text or "").lower()) if w in number})
 
 
-def _word_vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    return CountVectorizerModel.from_vocabulary(vocabulary, "words", "word_vector", binary=True).transform(rows)
+def fit_linear(rows: np.ndarray, cols: np.ndarray, more: np.ndarray, y: np.ndarray, size: int, penalty: float = 1e-4,
+               steps: int = 400) -> np.ndarray:
+    """Logistic regression by accelerated gradient descent.  Text rows[i] has word cols[i];
+    ``more`` has further columns (the last is constant).  Returns one weight per column."""
+    n, w = len(y), np.zeros(size + more.shape[1])
+    widest = np.bincount(rows, minlength=n).max(initial=0) + more.shape[1]
+    rate, ahead = 4.0 / widest, w
+    for t in range(steps):
+        p = 1 / (1 + np.exp(-predict_linear(ahead, rows, cols, more, n)))
+        slope = np.concatenate([np.bincount(cols, (p - y)[rows], size), more.T @ (p - y)]) / n + penalty * ahead
+        # Words are rare: each weight's step is as long as its column allows.
+        if t == 0:
+            often = np.concatenate([np.bincount(cols, minlength=size), (more ** 2).sum(axis=0)]) / n
+            rate = rate / np.maximum(often, 1e-3)
+        new = ahead - rate * slope
+        w, ahead = new, new + t / (t + 3) * (new - w)
+    return w
 
 
-def _inputs(rows: DataFrame, before: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["word_vector", *[f"p_{c}" for c in before]], outputCol="inputs").transform(rows)
+def predict_linear(w: np.ndarray, rows: np.ndarray, cols: np.ndarray, more: np.ndarray, n: int) -> np.ndarray:
+    size = len(w) - more.shape[1]
+    return np.clip(np.bincount(rows, w[cols], n) + more @ w[size:], -40, 40)
 
 
-def _predict(model: LogisticRegressionModel, rows: DataFrame, category: str) -> DataFrame:
-    scored = model.transform(rows).withColumn(f"p_{category}", vector_to_array("probability")[1])
-    return scored.drop("inputs", "rawPrediction", "probability", "prediction")
+@dataclass
+class Chain:
+    """The categories in their order with one weight vector each: a weight per word of the
+    vocabulary, per earlier category, and a constant."""
+
+    vocabulary: list[str]
+    categories: list[str]
+    weights: list[list[float]]
+
+    def probabilities(self, texts: list[list[int]]) -> np.ndarray:
+        rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        cols = np.array([c for t in texts for c in t], np.int64)
+        out = np.zeros((len(texts), 0))
+        for w in self.weights:
+            more = np.column_stack([out, np.ones(len(texts))])
+            z = predict_linear(np.array(w), rows, cols, more, len(texts))
+            out = np.column_stack([out, 1 / (1 + np.exp(-z))])
+        return out
+
+
+def train_chain(texts: list[list[int]], flags: np.ndarray, fold: np.ndarray, size: int) -> list[list[float]]:
+    """Weights of every category; each but the first sees out-of-fold probabilities of the
+    categories before it."""
+    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    cols = np.array([c for t in texts for c in t], np.int64)
+    before, weights = np.ones((len(texts), 1)), []
+    for y in flags.T:
+        weights.append(fit_linear(rows, cols, before, y, size).tolist())
+        unseen = np.zeros(len(y))
+        for f in np.unique(fold):
+            learn = fold != f
+            place = np.cumsum(learn) - 1
+            part = learn[rows]
+            w = fit_linear(place[rows[part]], cols[part], before[learn], y[learn], size) if learn.any() else np.zeros(
+                size + before.shape[1])
+            unseen[~learn] = 1 / (1 + np.exp(-predict_linear(w, rows, cols, before, len(y))[~learn]))
+        before = np.column_stack([before[:, :-1], unseen, np.ones(len(y))])
+    return weights
 
 
 def fit_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS, max_rows: int = MAX_TRAINING_ROWS,
               seed: int = 7) -> Chain:
-    """Fit the chain to rows with columns ``words`` and one 0/1 column per category, the
-    last of which is the one that matters most.  Beyond ``max_rows`` rows, a seeded
-    sample of about that size is used.  Categories with too few positive texts to learn
-    from are left out, but never the last."""
-    rows = stored(labelled.select("words", *categories, F.pmod(F.xxhash64("words"), F.lit(folds)).alias("fold")),
-                  "labelled-words")
-    n, *positives = rows.agg(F.count("*"), *[F.sum(c) for c in categories]).first()
-    if n > max_rows:
-        rows = rows.sample(max_rows / n, seed)
+    """Fit the chain to rows with ``text``, ``words`` and one 0/1 column per category, the
+    last of which is the one that matters most.  The vocabulary is counted over all
+    labelled rows.  Beyond ``max_rows`` of them, the weights are fitted to a seeded
+    sample of about that size, of which one task sees only the vocabulary's words.
+    Categories with too few positive texts to learn from are left out, but never the last."""
+    labelled = stored(labelled, "labelled-texts")
+    n, *positives = labelled.agg(F.count("*"), *[F.sum(c) for c in categories]).first()
     last = categories[-1]
     categories = [c for c, p in zip(categories[:-1], positives, strict=False) if (p or 0) >= LEAST_POSITIVES] + [last]
-    vocabulary = telling_words(rows, last)
+    vocabulary = telling_words(labelled, last)
     if not vocabulary:
         return Chain([], [last], [])
-    # Each step's rows are written, so later steps carry neither its plan nor its models.
-    data = stored(_word_vectors(rows, vocabulary).drop("words").coalesce(4), "word-vectors")
-    models = []
-
-    def fit(rows: DataFrame, category: str) -> LogisticRegressionModel:
-        return LogisticRegression(featuresCol="inputs", labelCol=category, regParam=1e-4, maxIter=30).fit(rows)
-
-    with ThreadPoolExecutor(folds + 1) as pool:
-        for k, category in enumerate(categories):
-            given = _inputs(data, categories[:k])
-            whole = pool.submit(fit, given, category)
-            if category != last:
-                parts = pool.map(lambda f: fit(given.where(F.col("fold") != f), category), range(folds))
-                unseen = [_predict(m, given.where(F.col("fold") == f), category) for f, m in enumerate(parts)]
-                wider = unseen[0]
-                for more in unseen[1:]:
-                    wider = wider.unionByName(more)
-                data = stored(wider.coalesce(4), "category-probabilities")
-            models.append(whole.result())
-    return Chain(vocabulary, categories, models)
+    number = {w: i for i, w in enumerate(vocabulary)}
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([told(t.as_py(), number) for t in b.column(0)], pa.list_(pa.int32())),
+                                              *b.columns[1:]], names=["told", "flags", "fold"])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, flags, fold = [], [], []
+        for b in batches:
+            for seen, column in zip((texts, flags, fold), b.columns, strict=True):
+                seen += column.to_pylist()
+        if texts:
+            weights = train_chain(texts, np.array(flags, float), np.array(fold), len(vocabulary))
+            yield pa.RecordBatch.from_pydict({"place": list(range(len(weights))), "weights": weights})
+
+    sample = labelled.sample(max_rows / n, seed) if n > max_rows else labelled
+    sample = sample.select("text", F.array(*[F.col(c).cast("int") for c in categories]).alias("flags"),
+                           F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int").alias("fold"))
+    rows = stored(sample.mapInArrow(find, "told array<int>, flags array<int>, fold int"), "telling-words")
+    fitted = rows.coalesce(1).mapInArrow(train, "place bigint, weights array<double>").collect()
+    return Chain(vocabulary, categories, [r.weights for r in sorted(fitted, key=lambda r: r.place)])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -125,15 +166,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     and empty texts have none and are not toxic.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).cast("int").alias("_any"))
-    learn = docs.select(id_col, F.col(kind_col).alias("_kind"), words(text_col).alias("words")).join(known, id_col)
-    kinds = [r[0] for r in docs.select(id_col, F.col(kind_col).alias("_kind")).join(known.where("_any = 1"), id_col)
-             .where("_kind is not null").groupBy("_kind").count().orderBy(F.desc("count"), "_kind").limit(8).collect()]
+    learn = stored(docs.select(id_col, F.col(kind_col).alias("_kind"), F.col(text_col).alias("text")).join(known, id_col),
+                   "labelled-documents")
+    kinds = [r[0] for r in learn.where("_any = 1 and _kind is not null").groupBy("_kind").count().orderBy(
+        F.desc("count"), "_kind").limit(8).collect()]
     names = {f"kind{k}": kind for k, kind in enumerate(kinds)} | {"any": "toxic"}
-    flags = {f"kind{k}": (F.col("_any") * (F.col("_kind") == kind).cast("int")).cast("int") for k, kind in enumerate(kinds)}
-    learn = learn.withColumns(flags | {"any": F.col("_any")}).na.fill(0, list(flags)) if flags else learn.withColumn("any", F.col("_any"))
-    chain = fit_chain(learn, list(names), **options)
-    scored = chain.transform(docs.select(id_col, words(text_col).alias("words")))
-    table = F.create_map(*[x for c in chain.categories for x in (F.lit(names[c]), F.col(f"p_{c}"))])
-    empty = F.size(F.filter("words", lambda w: w != "")) == 0
-    score = F.when(empty, 0.0).otherwise(F.col("p_any"))
-    return scored.select(id_col, table.alias("categories"), score.alias("score"), (score >= threshold).alias("toxic"))
+    flags = {f"kind{k}": F.coalesce(F.col("_any") * (F.col("_kind") == kind).cast("int"), F.lit(0)) for k, kind in enumerate(kinds)}
+    chain = fit_chain(learn.select("text", words("text").alias("words"), *[v.alias(k) for k, v in flags.items()],
+                                   F.col("_any").alias("any")), list(names), **options)
+    number = {w: i for i, w in enumerate(chain.vocabulary)}
+    labels_of = [names[c] for c in chain.categories]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            texts = [told(t.as_py(), number) for t in b.column(1)]
+            p = chain.probabilities(texts) if chain.weights else np.zeros((len(texts), 1))
+            p[[not WORDS.search(t.as_py() or "") for t in b.column(1)]] = 0.0
+            table = pa.array([list(zip(labels_of, r, strict=True)) for r in p.tolist()], pa.map_(pa.string(), pa.float64()))
+            yield pa.RecordBatch.from_arrays([b.column(0), table, pa.array(p[:, -1])], names=["id", "categories", "score"])
+
+    scored = docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(
+        score, f"{id_col} bigint, categories map<string,double>, score double")
+    return scored.withColumn("toxic", F.col("score") >= threshold)
