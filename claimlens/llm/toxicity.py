@@ -156,9 +156,11 @@ def fit_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS, ma
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", kind_col: str = "lang", threshold: float = 0.5, **options) -> DataFrame:
+                   label_col: str = "toxic", kind_col: str = "lang", threshold: float = 0.1, **options) -> DataFrame:
     """One row per row of ``docs``: its id, categories (a map from category to probability),
-    score (probability that the text is toxic) and toxic (score >= ``threshold``).
+    score (probability that the text is toxic) and toxic (score >= ``threshold``; by default
+    about the share of toxic texts, so a text is rejected when its words make it more
+    likely to be toxic than any text is).
 
     ``labels`` (id, 0/1 label) names the rows to learn from.  The chain first predicts
     toxicity of each kind that the labelled rows have in ``kind_col`` (such as toxic text
