@@ -24,7 +24,7 @@ from claimlens.llm.common import LOWER, stored
 
 WINDOW = 13
 SEGMENT_WORDS = 1_000_000
-QUERY_BYTES = 32 * 1024 * 1024  # benchmark text sent to the executors at a time
+QUERY_BYTES = 2 * 1024 * 1024  # benchmark text sent to the executors at a time; its windows take far more memory
 # Everything but digits, letters and non-ASCII characters separates words.
 WORD_BYTES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in LOWER)
 SCHEMA = pa.schema([("segment", pa.string()), ("term", pa.binary()), ("steps", pa.list_(pa.int32())),
