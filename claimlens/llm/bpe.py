@@ -14,6 +14,7 @@ import base64
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import pyarrow as pa
@@ -32,13 +33,21 @@ class Codec:
     """Encodes and decodes with the merge ranks of a ``.tiktoken`` file."""
 
     def __init__(self, rank_file: bytes, leaf_chars: int = LEAF_CHARS):
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
-        tokens = {v: k for k, v in ranks.items()}
-        self.tokens = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
-        core = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
         self.leaf_chars = max(2, leaf_chars)
         self.words = regex.compile(SPLIT_PATTERN).findall
 
+    @cached_property
+    def tokens(self) -> pa.Array:
+        """Bytes of every token, needed to decode only."""
+        tokens = {v: k for k, v in self.ranks.items()}
+        return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
+
+    @cached_property
+    def known(self) -> dict[str, list[int]]:
+        """Tokens of words, remembered for the words seen lately; needed to encode only."""
+        core = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
         class Known(dict):
             def __missing__(self, word: str) -> list[int]:
                 ids = core._encode_single_piece(word.encode())
@@ -48,7 +57,7 @@ class Codec:
                     self[word] = ids
                 return ids
 
-        self.known = Known()
+        return Known()
 
     def leaf(self, text: str) -> array:
         return array("i", chain.from_iterable(map(self.known.__getitem__, self.words(text))))
