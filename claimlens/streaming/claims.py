@@ -9,7 +9,7 @@ finds its folder complete and writes nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.columns import joined_key, week_index
@@ -77,28 +77,29 @@ def _run(query) -> None:
 
 
 def stream_weekly_provider_claims(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Claims per provider and claim week, counting each claim once at its first
-    version received within 30 days of the claim's end; later rows are late."""
+    """Claims per provider and claim week.  A version is on time when it is received within
+    30 days of the claim's end; each claim counts once, by its first on-time version.
+
+    Rows may come in any order.  The state store keeps the first version seen of every
+    claim, and each batch appends the claims whose first version it changed.  No
+    watermark drops that state, since an earlier version may still come."""
     work = work_dir or new_work_dir(spark, "stream_weekly_provider_claims")
     s = claim_stream(spark, source_dir, columns=["PatientType", "ClaimID", "Provider", "ClaimStartDt", "ClaimEndDt",
                                                  "received_at"])
-    deadline = F.date_add("ClaimEndDt", 31).cast("timestamp_ntz")
-    on_time = s.where(F.col("received_at") < deadline).withColumn("_event", F.col("received_at").cast("timestamp"))
-    # Every on-time version of a claim arrives within about a month of the first,
-    # so the de-duplication state can be dropped 45 days behind the newest receipt.
-    firsts = on_time.withWatermark("_event", "45 days").dropDuplicatesWithinWatermark(["PatientType", "ClaimID"])
-    counts = firsts.groupBy("Provider", week_index("ClaimStartDt").alias("week")).agg(F.count(F.lit(1)).alias("claims"))
-    out = f"{work}/table"
+    on_time = s.where(F.col("received_at") < F.date_add("ClaimEndDt", 31).cast("timestamp_ntz"))
+    first = F.min(F.struct("received_at", "Provider", "ClaimStartDt")).alias("first")
+    out = f"{work}/first_versions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_once(spark, batch.withColumn("_batch", F.lit(batch_id)), out, batch_id)
+        _write_once(spark, batch, out, batch_id)
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(write)
+    q = (on_time.groupBy("PatientType", "ClaimID").agg(first).writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     _run(q)
-    rows = _read_all(spark, out, "Provider string, week int, claims bigint, _batch long")
-    latest = rows.groupBy("Provider", "week").agg(F.max_by("claims", "_batch").alias("claims"))
-    return latest.select("Provider", "week", F.col("claims").cast("bigint"))
+    rows = _read_all(spark, out, "PatientType string, ClaimID string, "
+                                 "first struct<received_at: timestamp_ntz, Provider: string, ClaimStartDt: date>")
+    firsts = rows.groupBy("PatientType", "ClaimID").agg(F.min("first").alias("first")).select("first.*")
+    return firsts.groupBy("Provider", week_index("ClaimStartDt").alias("week")).agg(F.count(F.lit(1)).alias("claims"))
 
 
 def stream_provider_edges(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -166,13 +167,11 @@ def stream_duplicate_alerts(spark: SparkSession, source_dir: str, work_dir: str
         _write_once(spark, new, claims_dir, batch_id)
         groups = new.select(*key).distinct()
         members = seen.join(groups, on=key, how="left_semi").unionByName(new)
-        w_second = members.groupBy(*key).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.element_at(F.array_sort(F.slice(F.sort_array(F.collect_list("first_seen")), 1, 2)), -1)
-            .alias("first_alert_at"))
+        # Only two rows of a group matter, so the rest is dropped before the shuffle.
+        arrival = F.row_number().over(Window.partitionBy(*key).orderBy("first_seen", "ClaimID"))
+        second = members.withColumn("arrival", arrival).where("arrival = 2")
         fired = _read_all_before(spark, alerts_dir, alert_schema, batch_id)
-        alerts = (w_second.where(F.col("n") >= 2).select(*key, "first_alert_at")
-                  .join(fired.select(*key), on=key, how="left_anti"))
+        alerts = second.select(*key, F.col("first_seen").alias("first_alert_at")).join(fired.select(*key), on=key, how="left_anti")
         _write_once(spark, alerts, alerts_dir, batch_id)
         new.unpersist()
 

@@ -9,7 +9,8 @@ import pytest
 from claimlens.plans import reference_sql, reference_sql_names
 from tests.oracle import assert_same
 
-MODULES = ["duplicates", "features", "graph", "reports", "timeseries", "distributions", "ingest", "ranking", "prep"]
+MODULES = ["duplicates", "features", "graph", "reports", "timeseries", "distributions", "ingest", "ranking", "prep",
+           "screening"]
 
 
 def find_job(name):

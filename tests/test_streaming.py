@@ -4,6 +4,7 @@ checkpoint neither loses nor doubles anything."""
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimlens.streaming import claims as st
@@ -29,3 +30,18 @@ def test_rerun_on_same_checkpoint_is_stable(spark, sf0001, name):
     first = sorted(map(tuple, getattr(st, name)(spark, sf0001, work).collect()))
     again = sorted(map(tuple, getattr(st, name)(spark, sf0001, work).collect()))
     assert first == again
+
+
+@pytest.mark.parametrize("name,order", [(JOBS[0], "descending"), (JOBS[0], "ascending"), (JOBS[1], "ascending"),
+                                        (JOBS[2], "ascending")])
+def test_several_batches_and_restarts_equal_one_batch(spark, sf0001, tmp_path, name, order):
+    tables = {t: pq.read_table(os.path.join(sf0001, f"{t}.parquet")).sort_by([("received_at", order)])
+              for t in ("inpatient_claims", "outpatient_claims")}
+    for part in range(3):
+        for table, rows in tables.items():
+            size = -(-rows.num_rows // 3)
+            folder = tmp_path / "in" / f"{table}.parquet"
+            folder.mkdir(parents=True, exist_ok=True)
+            pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
+        result = getattr(st, name)(spark, str(tmp_path / "in"), str(tmp_path / "work"))
+    assert_same(result, sf0001, sql(name))
