@@ -119,6 +119,18 @@ def provider_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select(*fe.FEATURE_ORDER)
 
 
+PUBLISHED_COLUMNS = ["Provider", "Service_Type", "Claim_Count", "Patient_Count", "Phys_Count", "Norm_Claim_Count", "Avg_Cost",
+                     "PotentialFraud"]
+
+
+def publish_provider_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the feature table for the model jobs and return its main columns as read back.
+    Every run writes a whole table into a new folder, so none is ever half replaced."""
+    path = f"{new_work_dir(spark, 'provider_features')}/provider_features"
+    provider_features(spark, source_dir).write.parquet(path)
+    return spark.read.parquet(path).select(*PUBLISHED_COLUMNS)
+
+
 def test_provider_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 45-column feature table for test-split providers (no label, no network
     or code-slot columns): the input a trained model scores."""

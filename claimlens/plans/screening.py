@@ -1,6 +1,6 @@
 """Screening lists that need no model: providers that stand out among their peers,
-providers that charge more than their case mix explains, and physicians whose
-providers are labelled fraudulent.
+providers that charge more than their case mix explains, physicians whose
+providers are labelled fraudulent; and an audit of claims that cannot be true.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from claimlens.operators.duplicates import KEY, with_code_key
 from claimlens.operators.graph import physician_provider_pairs
 from claimlens.operators.joins import join_dimension
 from claimlens.operators.labels import labelled_providers
-from claimlens.plans.common import DUP_COLUMNS, claims, labels
+from claimlens.plans.common import DUP_COLUMNS, ID_COLUMNS, claims, labels
 from claimlens.schemas import INPATIENT, OUTPATIENT
+from claimlens.sources.tables import read_beneficiaries
 
 AMOUNTS = ["InscClaimAmtReimbursed", "DeductibleAmtPaid"]
 
@@ -76,3 +77,46 @@ def physician_fraud_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count("*").alias("n")).withColumn("exposure_rank", F.coalesce(F.sum("n").over(before), F.lit(0)) + 1)
     same = F.col("fraud_share").eqNullSafe(F.col("share")) & (F.col("fraudulent") == F.col("hits"))
     return per.join(ranks, same).select("Physician", "providers", "labelled", "fraudulent", "fraud_share", "exposure_rank")
+
+
+def conflicting_stays(periods: DataFrame) -> DataFrame:
+    """Per claim of ``periods`` (PatientType, ClaimID, BeneID, Provider, begins, ends) with any:
+    the patient's hospital stays at other providers that overlap it by more than a day's edge.
+
+    Overlaps are counted, not listed: of the stays that began before the claim ended, all
+    but those that ended by its begin overlap it.  One sorted pass per patient gives both
+    numbers.  ``turn`` puts the events of one day into the order that makes the edges right.
+    """
+    empty = F.col("begins") == F.col("ends")
+    stay = F.col("PatientType") == INPATIENT
+    event = lambda day, turn, starts=0, stops=0, probe=0: F.struct(
+        F.col(day).alias("day"), turn.alias("turn"), F.lit(starts).alias("starts"), F.lit(stops).alias("stops"),
+        F.lit(probe).alias("probe"))
+    probes = [event("ends", F.lit(0), probe=1), event("begins", F.when(empty, 2).otherwise(4), probe=-1)]
+    edges = [event("begins", F.lit(1), starts=1), event("ends", F.when(empty, 3).otherwise(1), stops=1)]
+    events = periods.where("begins <= ends and BeneID is not null").select(
+        *ID_COLUMNS, F.inline(F.when(stay, F.array(*probes, *edges)).otherwise(F.array(*probes))))
+
+    def elsewhere(count: str) -> Column:
+        order = lambda *keys: Window.partitionBy(*keys).orderBy("day", "turn")
+        return F.sum(count).over(order("BeneID")) - F.sum(count).over(order("BeneID", "Provider"))
+
+    seen = events.withColumn("started", elsewhere("starts")).withColumn("stopped", elsewhere("stops"))
+    overlap = F.sum(F.when(F.col("probe") == 1, F.col("started")).when(F.col("probe") == -1, -F.col("stopped")))
+    return seen.groupBy("PatientType", "ClaimID").agg(overlap.alias("conflicting_stays")).where("conflicting_stays > 0")
+
+
+def impossible_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims for service after the patient's death, or while the patient lay in another
+    provider's hospital."""
+    c = claims(spark, source_dir, [*ID_COLUMNS, "split", "ClaimStartDt", "ClaimEndDt", "AdmissionDt", "DischargeDt"])
+    stay = F.col("PatientType") == INPATIENT
+    periods = c.select(*ID_COLUMNS, F.when(stay, F.col("AdmissionDt")).otherwise(F.col("ClaimStartDt")).alias("begins"),
+                       F.when(stay, F.col("DischargeDt")).otherwise(F.col("ClaimEndDt")).alias("ends"))
+    deaths = read_beneficiaries(spark, source_dir).select("BeneID", "split", F.try_to_date("DOD", "yyyy-MM-dd").alias("died"))
+    deaths = deaths.where("died is not null").groupBy("BeneID", "split").agg(F.min("died").alias("died"))
+    out = join_dimension(c, deaths, ["BeneID", "split"], "left").join(
+        conflicting_stays(periods), ["PatientType", "ClaimID"], "left")
+    out = out.select(*ID_COLUMNS, F.coalesce(F.col("ClaimStartDt") > F.col("died"), F.lit(False)).alias("after_death"),
+                     F.coalesce("conflicting_stays", F.lit(0)).cast("bigint").alias("conflicting_stays"))
+    return out.where("after_death or conflicting_stays > 0")
