@@ -48,7 +48,7 @@ GRIDS = {
     "logistic": {"penalty": ["l1", "l2"], "C": [0.25, 4.5]},
     "sgd_logistic": {"alpha": [1e-4, 5e-3]},
     "linear_svm": {"C": [0.1, 2.0]},
-    "rbf_svm": {"C": [1.0, 2.0]},
+    "rbf_svm": {"C": [0.01, 1.0]},
     "lda": {},
     "qda": {"reg": [0.01, 0.1, 0.5]},
     "forest": {"depth": [4, 8], "trees": [20, 60]},

@@ -83,10 +83,11 @@ def fourier_features(d: int, gamma: float, components: int = 200, seed: int = 42
     return transform
 
 
-def fit_rbf_svm(train: DataFrame, C: float = 1.0, gamma: float | None = None, components: int = 200,
+def fit_rbf_svm(train: DataFrame, C: float = 0.01, gamma: float | None = None, components: int = 200,
                 seed: int = 42) -> Scorer:
     """Approximate radial-kernel machine: random Fourier features, then a linear SVM.
-    ``gamma`` defaults to 1 / d."""
+    ``gamma`` defaults to 1 / d.  In a wide profile most providers lie far apart, so a
+    large ``C`` learns them by heart; the default keeps the surface smooth."""
     d = len(train.select("features").first()["features"])
     g = gamma if gamma is not None else 1.0 / d
     fmap = fourier_features(d, g, components, seed)
