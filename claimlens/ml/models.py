@@ -175,7 +175,7 @@ def gain_threshold(odds_factor: float = 1.0, value: float = 1876.7, cost: float
     return odds / (1.0 + odds)
 
 
-def fit_forest(train: DataFrame, trees: int = 50, depth: int = 8, seed: int = 0,
+def fit_forest(train: DataFrame, trees: int = 50, depth: int = 4, seed: int = 0,
                odds_factor: float | None = None) -> Scorer:
     """Random forest of entropy-split trees on sqrt(d) random features per split.
     With ``odds_factor`` the forest flags at the gain break-even probability."""
