@@ -87,26 +87,28 @@ def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def disclosing_terms(docs: DataFrame, entities: DataFrame, text_col: str = "text", min_sentences: int = 3,
                      generalise_at: float = 0.8, remove_at: float = 0.95) -> DataFrame:
-    """(hit, term, disclosure, kind) for words that disclose an entity: they stand in at
-    least ``min_sentences`` distinct sentences with it, and the mutual information reaches
-    the given shares of the entity's information content.  Words are counted over
-    all documents."""
+    """(hit, term, disclosure, kind) for words that disclose an entity: they stand in a
+    sentence with it, and the mutual information reaches the given shares of the entity's
+    information content.  Words are counted over all documents.
+
+    An entity mentioned once has words that stand only beside it by chance.  So fewer than
+    ``min_sentences`` distinct sentences with both count against one more that has the word
+    alone: in a small corpus they tell nothing, in a large one a rare word still does."""
     words = lambda c: F.array_distinct(F.filter(F.split(F.lower(c), r"[^\p{L}]+"), lambda w: F.length(w) > 2))
     seen = entities.select("id", F.explode("entities").alias("e")).select("id", "e.hit", "e.context")
     contexts = seen.select("hit", words("context").alias("words")).distinct()
     sentences = contexts.groupBy("hit").agg(F.count("*").alias("sentences"))
-    together = contexts.select("hit", F.explode("words").alias("term")).groupBy("hit", "term").agg(
-        F.count("*").alias("n")).where(F.col("n") >= min_sentences)
-    together = stored(together, "entity-terms")
+    together = contexts.select("hit", F.explode("words").alias("term")).groupBy("hit", "term").agg(F.count("*").alias("n"))
     mentions = seen.select("id", "hit").distinct().groupBy("hit").agg(F.count("*").alias("entity_docs"))
-    wanted = together.select("term").distinct()
-    term_docs = docs.select(F.explode(words(F.coalesce(text_col, F.lit("")))).alias("term")).join(wanted, "term").groupBy(
-        "term").agg(F.count("*").alias("term_docs"))
+    term_docs = docs.select(F.explode(words(F.coalesce(text_col, F.lit("")))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("term_docs"))
     total = docs.count()
     p_entity = F.col("entity_docs") / total
-    p_given_term = F.least(F.lit(1.0), F.col("n") / F.col("sentences") * F.col("entity_docs") / F.col("term_docs"))
+    copies = F.col("entity_docs") / F.col("sentences")
+    doubt = F.when(F.col("n") < min_sentences, F.greatest(F.lit(1.0), copies)).otherwise(0.0)
+    p_given_term = F.least(F.lit(1.0), F.col("n") * copies / (F.col("term_docs") + doubt))
     share = F.log2(p_given_term / p_entity) / F.greatest(-F.log2(p_entity), F.lit(1e-9))
-    told = together.join(sentences, "hit").join(mentions, "hit").join(term_docs, "term").withColumn("disclosure", share)
+    told = together.join(sentences.join(mentions, "hit"), "hit").join(term_docs, "term").withColumn("disclosure", share)
     return told.where(F.col("disclosure") >= generalise_at).select("hit", "term", "disclosure", F.when(
         F.col("disclosure") >= remove_at, "remove").otherwise("generalise").alias("kind"))
 
@@ -123,15 +125,11 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     terms = stored(disclosing_terms(docs, entities, text_col, **options), "disclosing-terms")
     told = entities.select("id", F.explode("entities.hit").alias("hit")).distinct().join(terms, "hit").groupBy(
         "id", "term").agg(F.max("kind").alias("kind"))
-    told = stored(told.groupBy("id").agg(F.collect_list(F.struct("term", "kind")).alias("terms")), "disclosed-documents")
+    told = stored(told.groupBy("id", "kind").agg(F.array_join(F.collect_list("term"), "|").alias("terms")), "disclosed-documents")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(told, "id")
-
-    def places(t: Column) -> Column:
-        whole_word = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])"), t.term, F.lit(r"(?![\p{L}\p{N}])"))
-        return _located(F.col("text"), whole_word, t.kind, len(KINDS))
-
-    more = texts.select("id", "text", F.explode("terms").alias("t")).select(
-        "id", F.explode(places(F.col("t"))).alias("s")).groupBy("id").agg(F.collect_set("s").alias("more"))
+    whole_word = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "terms", F.lit(r")(?![\p{L}\p{N}])"))
+    more = texts.select("id", F.explode(_located(F.col("text"), whole_word, F.col("kind"), len(KINDS))).alias("s")).groupBy(
+        "id").agg(F.collect_set("s").alias("more"))
     return entities.join(more, "id", "left").select(F.col("id").alias(id_col), F.array_sort(F.concat(
         "entities", F.coalesce("more", F.array().cast(f"array<{SPAN}>")))).alias("spans"))
 
