@@ -80,11 +80,13 @@ def predict_linear(w: np.ndarray, rows: np.ndarray, cols: np.ndarray, more: np.n
 @dataclass
 class Chain:
     """The categories in their order with one weight vector each: a weight per word of the
-    vocabulary, per earlier category, and a constant."""
+    vocabulary, per earlier category, and a constant.  Texts whose last category reaches
+    the probability ``cut`` belong to it."""
 
     vocabulary: list[str]
     categories: list[str]
     weights: list[list[float]]
+    cut: float = 0.5
 
     def probabilities(self, texts: list[list[int]]) -> np.ndarray:
         rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
@@ -97,9 +99,19 @@ class Chain:
         return out
 
 
-def train_chain(texts: list[list[int]], flags: np.ndarray, fold: np.ndarray, size: int) -> list[list[float]]:
-    """Weights of every category; each but the first sees out-of-fold probabilities of the
-    categories before it."""
+def best_cut(p: np.ndarray, y: np.ndarray) -> float:
+    """The probability from which on texts count as positive for the highest F1 measure,
+    midway to the next lower one."""
+    order = np.argsort(-p, kind="stable")
+    p, hits = p[order], np.cumsum(y[order])
+    f1 = 2 * hits / (np.arange(1, len(y) + 1) + y.sum())
+    k = int(np.argmax(np.where(np.append(p[1:] < p[:-1], True), f1, -1.0)))
+    return float(p[k] + p[min(k + 1, len(p) - 1)]) / 2
+
+
+def train_chain(texts: list[list[int]], flags: np.ndarray, fold: np.ndarray, size: int) -> tuple[list[list[float]], float]:
+    """Weights of every category, and the cut of the last; each but the first sees
+    out-of-fold probabilities of the categories before it."""
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     cols = np.array([c for t in texts for c in t], np.int64)
     before, weights = np.ones((len(texts), 1)), []
@@ -114,7 +126,7 @@ def train_chain(texts: list[list[int]], flags: np.ndarray, fold: np.ndarray, siz
                 size + before.shape[1])
             unseen[~learn] = 1 / (1 + np.exp(-predict_linear(w, rows, cols, before, len(y))[~learn]))
         before = np.column_stack([before[:, :-1], unseen, np.ones(len(y))])
-    return weights
+    return weights, best_cut(unseen, flags[:, -1])
 
 
 def fit_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS, max_rows: int = MAX_TRAINING_ROWS,
@@ -144,23 +156,23 @@ def fit_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS, ma
             for seen, column in zip((texts, flags, fold), b.columns, strict=True):
                 seen += column.to_pylist()
         if texts:
-            weights = train_chain(texts, np.array(flags, float), np.array(fold), len(vocabulary))
-            yield pa.RecordBatch.from_pydict({"place": list(range(len(weights))), "weights": weights})
+            weights, cut = train_chain(texts, np.array(flags, float), np.array(fold), len(vocabulary))
+            yield pa.RecordBatch.from_pydict({"place": list(range(len(weights))), "weights": weights, "cut": [cut] * len(weights)})
 
     sample = labelled.sample(max_rows / n, seed) if n > max_rows else labelled
     sample = sample.select("text", F.array(*[F.col(c).cast("int") for c in categories]).alias("flags"),
                            F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int").alias("fold"))
     rows = stored(sample.mapInArrow(find, "told array<int>, flags array<int>, fold int"), "telling-words")
-    fitted = rows.coalesce(1).mapInArrow(train, "place bigint, weights array<double>").collect()
-    return Chain(vocabulary, categories, [r.weights for r in sorted(fitted, key=lambda r: r.place)])
+    fitted = rows.coalesce(1).mapInArrow(train, "place bigint, weights array<double>, cut double").collect()
+    return Chain(vocabulary, categories, [r.weights for r in sorted(fitted, key=lambda r: r.place)], fitted[0].cut)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", kind_col: str = "lang", threshold: float = 0.1, **options) -> DataFrame:
+                   label_col: str = "toxic", kind_col: str = "lang", threshold: float | None = None, **options) -> DataFrame:
     """One row per row of ``docs``: its id, categories (a map from category to probability),
     score (probability that the text is toxic) and toxic (score >= ``threshold``; by default
-    about the share of toxic texts, so a text is rejected when its words make it more
-    likely to be toxic than any text is).
+    the one that best tells toxic from clean among labelled texts scored by models that did
+    not see them, since scores are lower where toxic texts are rarer).
 
     ``labels`` (id, 0/1 label) names the rows to learn from.  The chain first predicts
     toxicity of each kind that the labelled rows have in ``kind_col`` (such as toxic text
@@ -189,4 +201,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     scored = docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(
         score, f"{id_col} bigint, categories map<string,double>, score double")
-    return scored.withColumn("toxic", F.col("score") >= threshold)
+    return scored.withColumn("toxic", F.col("score") >= (chain.cut if threshold is None else threshold))

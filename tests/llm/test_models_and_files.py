@@ -87,6 +87,15 @@ def test_toxicity_finds_labelled_texts_and_spares_clean_ones(spark, sf001):
     assert hit > 0.9 and false < 0.01
 
 
+def test_rare_toxic_texts_are_rejected(spark):
+    # Texts made up for this test: one in a thousand is toxic, by one of five words.
+    toxic = F.col("id") % 1000 == 0
+    text = F.concat(F.lit("plain text "), F.col("id"), F.when(toxic, F.concat(F.lit(" vile"), F.chr(97 + F.col("id") / 1000 % 5))).otherwise(""))
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"), toxic.cast("int").alias("label"))
+    found = toxicity.score_toxicity(docs.drop("label"), docs.select("doc_id", "label"), label_col="label").where("toxic").collect()
+    assert {r.doc_id for r in found} == set(range(0, 30_000, 1000))
+
+
 def test_learned_operators_without_anything_to_learn(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, "en"), (3, "", "en")], "doc_id int, text string, lang string")
     labels = spark.createDataFrame([(1, 1, 0), (9, 0, 1)], "doc_id int, quality int, toxic int")
