@@ -175,15 +175,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     not see them, since scores are lower where toxic texts are rarer).
 
     ``labels`` (id, 0/1 label) names the rows to learn from.  The chain first predicts
-    toxicity of each kind that the labelled rows have in ``kind_col`` (such as toxic text
-    in one language), then toxicity as such.  Only words of the text are inputs; null
+    toxicity of each kind in ``kind_col`` (such as toxic text in one language) with enough
+    toxic labelled rows to learn from, then toxicity as such.  Only words of the text are inputs; null
     and empty texts have none and are not toxic.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).cast("int").alias("_any"))
     learn = stored(docs.select(id_col, F.col(kind_col).alias("_kind"), F.col(text_col).alias("text")).join(known, id_col),
                    "labelled-documents")
-    kinds = [r[0] for r in learn.where("_any = 1 and _kind is not null").groupBy("_kind").count().orderBy(
-        F.desc("count"), "_kind").limit(8).collect()]
+    kinds = [r[0] for r in learn.where("_any = 1 and _kind is not null").groupBy("_kind").count().where(
+        F.col("count") >= LEAST_POSITIVES).orderBy(F.desc("count"), "_kind").collect()]
     names = {f"kind{k}": kind for k, kind in enumerate(kinds)} | {"any": "toxic"}
     flags = {f"kind{k}": F.coalesce(F.col("_any") * (F.col("_kind") == kind).cast("int"), F.lit(0)) for k, kind in enumerate(kinds)}
     chain = fit_chain(learn.select("text", words("text").alias("words"), *[v.alias(k) for k, v in flags.items()],

@@ -96,6 +96,15 @@ def test_rare_toxic_texts_are_rejected(spark):
     assert {r.doc_id for r in found} == set(range(0, 30_000, 1000))
 
 
+def test_every_kind_with_enough_toxic_texts_is_a_category(spark):
+    # Texts made up for this test, in ten languages that have 20 toxic ones each.
+    toxic = F.col("id") % 10 == 0
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.concat(F.lit("plain "), F.col("id"), F.when(toxic, " vile").otherwise("")).alias(
+        "text"), F.concat(F.lit("l"), F.floor(F.col("id") / 10) % 10).alias("lang"), toxic.cast("int").alias("toxic"))
+    found = toxicity.score_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")).first()
+    assert set(found.categories) == {f"l{k}" for k in range(10)} | {"toxic"}
+
+
 def test_learned_operators_without_anything_to_learn(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, "en"), (3, "", "en")], "doc_id int, text string, lang string")
     labels = spark.createDataFrame([(1, 1, 0), (9, 0, 1)], "doc_id int, quality int, toxic int")
