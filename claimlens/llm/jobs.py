@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from claimlens.llm import bpe, decontamination, exact_dedup, near_dedup, pii, quality, secret_scan, toxicity, url_filter, warc
+from claimlens.llm import (bpe, centroids, decontamination, exact_dedup, near_dedup, pieces, pii, quality, secret_scan, toxicity, url_filter,
+                           warc)
 from claimlens.llm.common import read_table, stored
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -100,3 +101,17 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document, and words that disclose it."""
     found = stored(pii.find_private(read_table(spark, source_dir, "documents")), "private-spans")
     return found.select("doc_id", *_summary("spans", ["email", "ip", "card", "phone"]))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sixteen clusters of embeddings, with every vector's distance from its centroid."""
+    return centroids.with_inertia(centroids.cluster_vectors(read_table(spark, source_dir, "embeddings")))
+
+
+def piece_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document to SentencePiece ids, decode them, and give digests of both."""
+    encode, decode = pieces.piece_functions(spark)
+    ids = read_table(spark, source_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+                      F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"))
