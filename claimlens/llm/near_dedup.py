@@ -8,8 +8,8 @@ an odd sketch, a bitmap that keeps the parity of how often each bit was hit; the
 number of bits in which two sketches differ tells a high similarity precisely, so most
 chance encounters end there.  What remains is decided on the full shingle sets.
 
-First every document is compared with its hubs.  That alone joins a large group
-of near copies by as many links as it has members.  Documents that no hub takes
+First every document is compared with one of its hubs, then with those it is not joined with
+yet.  That alone joins a large group of near copies by as many links as it has members.  Documents that no hub takes
 in are then compared, tile by tile, with the others around the same hub, except where
 both are joined already.
 """
@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import LOWER, stored
+from claimlens.llm.common import LOWER, light, stored
 from claimlens.llm.components import components
 
 BANDS, ROWS = 32, 5  # a pair at the threshold 0.8 misses every band with a chance of 3 in a million
@@ -38,7 +38,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered for the words seen lately."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = h = xxhash.xxh3_64_intdigest(word)
         return h
@@ -121,7 +121,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, shin
                     [shingles(t.as_py(), shingle_words, known).tobytes() for t in part.column(1)], pa.binary())], schema=schema)
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    return stored(rows.join(ids, "id", "left_semi").mapInArrow(cut, "id bigint, shingles binary"), "shingle-sets")
+    return stored(rows.join(light(stored(ids, "near-ids")), "id", "left_semi").mapInArrow(cut, "id bigint, shingles binary"), "shingle-sets")
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -158,14 +158,12 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                   .where("members > 1").select("key", "hub"), "band-hubs")
     around = stored(buckets.join(hubs, "key").where("id <> hub").select("id", "hub").distinct(), "hub-members")
     near = around.select("id").unionByName(around.select(F.col("hub").alias("id"))).distinct()
-    sets = _full_sets(docs, near, id_col, text_col, shingle_words).join(
-        firsts.select("id", "n", "sketch"), "id").dropDuplicates(["id"])
-    sets = stored(sets, "near-sets")
+    sets = _full_sets(docs, near, id_col, text_col, shingle_words)
+    narrow = stored(firsts.join(near, "id", "left_semi").select("id", "n", "sketch"), "near-sketches")
 
-    judged = stored(_compare_with_hubs(around, sets, percent), "hub-links")
-    links = judged.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    links = _links_with_hubs(around, narrow, sets, percent)
     joined = components(links)
-    links = links.unionByName(_compare_around_hubs(judged, joined, sets, percent)).unionByName(copies)
+    links = links.unionByName(_compare_around_hubs(around, joined, narrow, sets, percent)).unionByName(copies)
     found = stored(components(links), "near-components")
     out = signed.join(found.withColumnRenamed("component", "_c"), "id", "left")
     out = out.withColumn("component_id", F.coalesce("_c", "id"))
@@ -173,34 +171,44 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                       F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _compare_with_hubs(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(id, hub, linked) for every pair of ``around``."""
-    light = sets.select("id", "sketch")
-    pairs = around.join(light, "id").join(light.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
+def _links_with_hubs(around: DataFrame, narrow: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) for documents that are linked with one of their hubs.
+
+    Sketches leave the likely pairs.  Each document is compared with the smallest of its
+    likely hubs first; after that, only pairs whose ends are not joined yet are."""
+    light_rows = narrow.select("id", "sketch")
+    pairs = around.join(light_rows, "id").join(light_rows.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             x, y = (np.frombuffer(b"".join(b.column(c).to_pylist()), np.uint64).reshape(b.num_rows, -1) for c in (2, 3))
-            likely = similarity(np.bitwise_count(x ^ y).sum(axis=1)) >= percent / 100 - SLACK
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(likely)], names=["id", "hub", "likely"])
+            likely = pa.array(similarity(np.bitwise_count(x ^ y).sum(axis=1)) >= percent / 100 - SLACK)
+            yield pa.RecordBatch.from_arrays([b.column(0).filter(likely), b.column(1).filter(likely)], names=["id", "hub"])
+
+    likely = stored(pairs.select("id", "hub", "sketch", "hub_sketch").mapInArrow(sift, "id bigint, hub bigint"), "likely-pairs")
+    links = stored(_checked(likely.groupBy("id").agg(F.min("hub").alias("hub")), sets, percent), "first-links")
+    joined = components(links)
+    root = lambda c: joined.select(F.col("id").alias(c), F.col("component").alias(f"{c}_root"))
+    apart = likely.join(root("id"), "id", "left").join(root("hub"), "hub", "left").where(
+        F.coalesce("id_root", "id") != F.coalesce("hub_root", "hub"))
+    return stored(links.unionByName(_checked(apart.select("id", "hub"), sets, percent)), "hub-links")
+
 
-    sifted = stored(pairs.select("id", "hub", "sketch", "hub_sketch").mapInArrow(sift, "id bigint, hub bigint, likely boolean"),
-                    "sifted-pairs")
-    full = sets.select("id", "shingles")
-    likely = sifted.where("likely").select("id", "hub").join(full, "id").join(
-        full.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (id, hub) whose full sets are alike, as links (a, b)."""
+    hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    full = pairs.join(sets, "id").join(hubs, "hub").select("id", "hub", "shingles", "hub_shingles")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            linked = [alike(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
-                      for x, y in zip(b.column(2), b.column(3), strict=True)]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(linked, pa.bool_())], names=["id", "hub", "linked"])
+            linked = pa.array([alike(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
+                               for x, y in zip(b.column(2), b.column(3), strict=True)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([b.column(0).filter(linked), b.column(1).filter(linked)], names=["a", "b"])
 
-    checked = likely.select("id", "hub", "shingles", "hub_shingles").mapInArrow(check, "id bigint, hub bigint, linked boolean")
-    return checked.unionByName(sifted.where("not likely").select("id", "hub", F.lit(False).alias("linked")))
+    return full.mapInArrow(check, "a bigint, b bigint")
 
 
-def _compare_around_hubs(judged: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _compare_around_hubs(around: DataFrame, joined: DataFrame, narrow: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links among the documents around one hub, where the hub did not take in all.
 
     Of each hub's documents, those of the hub's component are one side; the others are
@@ -208,10 +216,10 @@ def _compare_around_hubs(judged: DataFrame, joined: DataFrame, sets: DataFrame,
     of the id, so a large group is spread over many tasks.
     """
     of = joined.withColumnRenamed("component", "c")
-    members = judged.join(of, "id", "left").select("hub", "id", F.coalesce("c", "id").alias("c"))
+    members = around.join(of, "id", "left").select("hub", "id", F.coalesce("c", "id").alias("c"))
     hub_c = of.select(F.col("id").alias("hub"), F.col("c").alias("hub_c"))
     members = members.join(hub_c, "hub", "left").withColumn("outside", F.col("c") != F.coalesce("hub_c", "hub"))
-    members = stored(members.join(sets.select("id", "n"), "id").select("hub", "id", "c", "outside", "n"), "hub-sides")
+    members = stored(members.join(narrow.select("id", "n"), "id").select("hub", "id", "c", "outside", "n"), "hub-sides")
     size = members.groupBy("hub").agg(F.sum(F.col("outside").cast("bigint")).alias("outsiders"), F.count("*").alias("all"),
                                       F.sum(F.when(F.col("outside"), F.col("n"))).alias("out_n"),
                                       F.sum("n").alias("all_n")).where("outsiders > 0 and all > 1")
@@ -222,7 +230,7 @@ def _compare_around_hubs(judged: DataFrame, joined: DataFrame, sets: DataFrame,
                                         F.explode(F.sequence(F.lit(0), F.col("q") - 1)).alias("j"), F.lit(True).alias("own"))
     rest = dealt.select("hub", "id", "c", F.explode(F.sequence(F.lit(0), F.col("p") - 1)).alias("i"),
                         F.pmod(F.xxhash64("id"), "q").cast("int").alias("j"), F.lit(False).alias("own"))
-    tiles = own.unionByName(rest).join(sets.select("id", "sketch", "shingles"), "id")
+    tiles = own.unionByName(rest).join(narrow.select("id", "sketch"), "id").join(sets, "id")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(tile: pa.Table) -> pa.Table:

@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import stored
+from claimlens.llm.common import labelled_sample, stored
 
 MAX_TRAINING_ROWS = 50_000
 Condition = tuple[str, bool, float]  # statistic, whether at most (else above), threshold
@@ -119,14 +119,16 @@ def fit_rules(labelled: DataFrame, label_col: str = "label", trees: int = 20, de
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", **options) -> DataFrame:
+                  label_col: str = "quality", max_rows: int = MAX_TRAINING_ROWS, **options) -> DataFrame:
     """One row per row of ``docs``: its id, score (0 to 1) and predicted (score >= 0.5).
 
-    ``labels`` (id, label) names the rows to learn from.  Only the text's statistics are
-    inputs.  Null and empty texts are scored like any other.
+    ``labels`` (id, label) names the rows to learn from; of more than ``max_rows`` of them, a
+    seeded sample is used.  Only the text's statistics are inputs.  Null and empty texts are
+    scored like any other.  Rows that repeat an id are scored each by its own text, and all of them
+    are learned from where the id has a label.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col), F.col(label_col).alias("_label"))
-    learn = with_statistics(docs.select(id_col, text_col).join(known, id_col), text_col)
-    model = fit_rules(learn, "_label", **options)
+    learn = with_statistics(labelled_sample(docs.select(id_col, text_col), known, id_col, max_rows), text_col)
+    model = fit_rules(learn, "_label", max_rows=max_rows, **options)
     scored = with_statistics(docs.select(id_col, text_col), text_col).withColumn("score", model.score())
     return scored.select(id_col, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -8,8 +8,8 @@ a later model learns how far it can rely on them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import stored
+from claimlens.llm.common import labelled_sample, stored
 
 MAX_TRAINING_ROWS = 50_000
 VOCABULARY = 2_000
@@ -37,7 +37,7 @@ def telling_words(labelled: DataFrame, category: str, size: int = VOCABULARY) ->
     if not positive:
         return []
     share = positive / n
-    counts = labelled.select(category, F.explode("words").alias("word")).where("word <> ''").groupBy("word").agg(
+    counts = labelled.select(category, F.explode(words("text")).alias("word")).where("word <> ''").groupBy("word").agg(
         F.sum(category).alias("hits"), F.count("*").alias("texts"))
     surplus = (F.col("hits") - share * F.col("texts")) / F.sqrt(share * (1 - share) * F.col("texts") + 1e-9)
     top = counts.where("hits >= 2").withColumn("surplus", surplus).where("surplus > 3").orderBy(
@@ -131,12 +131,11 @@ def train_chain(texts: list[list[int]], flags: np.ndarray, fold: np.ndarray, siz
 
 def fit_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS, max_rows: int = MAX_TRAINING_ROWS,
               seed: int = 7) -> Chain:
-    """Fit the chain to rows with ``text``, ``words`` and one 0/1 column per category, the
-    last of which is the one that matters most.  The vocabulary is counted over all
-    labelled rows.  Beyond ``max_rows`` of them, the weights are fitted to a seeded
+    """Fit the chain to stored rows with ``text`` and one 0/1 column per category, the
+    last of which is the one that matters most.  The vocabulary is counted over all of
+    them.  Beyond ``max_rows`` of them, the weights are fitted to a seeded
     sample of about that size, of which one task sees only the vocabulary's words.
     Categories with too few positive texts to learn from are left out, but never the last."""
-    labelled = stored(labelled, "labelled-texts")
     n, *positives = labelled.agg(F.count("*"), *[F.sum(c) for c in categories]).first()
     last = categories[-1]
     categories = [c for c, p in zip(categories[:-1], positives, strict=False) if (p or 0) >= LEAST_POSITIVES] + [last]
@@ -167,38 +166,54 @@ def fit_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS, ma
     return Chain(vocabulary, categories, [r.weights for r in sorted(fitted, key=lambda r: r.place)], fitted[0].cut)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", kind_col: str = "lang", threshold: float | None = None, **options) -> DataFrame:
-    """One row per row of ``docs``: its id, categories (a map from category to probability),
-    score (probability that the text is toxic) and toxic (score >= ``threshold``; by default
-    the one that best tells toxic from clean among labelled texts scored by models that did
-    not see them, since scores are lower where toxic texts are rarer).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                   kind_col: str = "lang", max_rows: int = MAX_TRAINING_ROWS, **options) -> Chain:
+    """The chain fitted to the documents that ``labels`` (id, 0/1 label) names; of more than
+    ``max_rows`` labels, a seeded sample is used.
 
-    ``labels`` (id, 0/1 label) names the rows to learn from.  The chain first predicts
-    toxicity of each kind in ``kind_col`` (such as toxic text in one language) with enough
-    toxic labelled rows to learn from, then toxicity as such.  Only words of the text are inputs; null
-    and empty texts have none and are not toxic.
+    The chain first predicts toxicity of each kind in ``kind_col`` (such as toxic text in one
+    language) with enough toxic labelled rows to learn from, then toxicity as such.
     """
-    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).cast("int").alias("_any"))
-    learn = stored(docs.select(id_col, F.col(kind_col).alias("_kind"), F.col(text_col).alias("text")).join(known, id_col),
-                   "labelled-documents")
-    kinds = [r[0] for r in learn.where("_any = 1 and _kind is not null").groupBy("_kind").count().where(
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).cast("int").alias("any"))
+    rows = docs.select(id_col, F.col(kind_col).alias("_kind"), F.col(text_col).alias("text"))
+    learn = stored(labelled_sample(rows, known, id_col, max_rows), "labelled-documents")
+    kinds = [r[0] for r in learn.where("any = 1 and _kind is not null").groupBy("_kind").count().where(
         F.col("count") >= LEAST_POSITIVES).orderBy(F.desc("count"), "_kind").collect()]
     names = {f"kind{k}": kind for k, kind in enumerate(kinds)} | {"any": "toxic"}
-    flags = {f"kind{k}": F.coalesce(F.col("_any") * (F.col("_kind") == kind).cast("int"), F.lit(0)) for k, kind in enumerate(kinds)}
-    chain = fit_chain(learn.select("text", words("text").alias("words"), *[v.alias(k) for k, v in flags.items()],
-                                   F.col("_any").alias("any")), list(names), **options)
+    flags = [F.coalesce(F.col("any") * (F.col("_kind") == kind).cast("int"), F.lit(0)).alias(f"kind{k}") for k, kind in enumerate(kinds)]
+    chain = fit_chain(learn.select("text", *flags, "any"), list(names), max_rows=max_rows, **options)
+    return replace(chain, categories=[names[c] for c in chain.categories])
+
+
+def probabilities(chain: Chain) -> Callable:
+    """Column function from a text to its probability in each of the chain's categories; null
+    and texts without words get zeros."""
     number = {w: i for i, w in enumerate(chain.vocabulary)}
-    labels_of = [names[c] for c in chain.categories]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<double>")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for b in batches:
-            texts = [told(t.as_py(), number) for t in b.column(1)]
-            p = chain.probabilities(texts) if chain.weights else np.zeros((len(texts), 1))
-            p[[not WORDS.search(t.as_py() or "") for t in b.column(1)]] = 0.0
-            table = pa.array([list(zip(labels_of, r, strict=True)) for r in p.tolist()], pa.map_(pa.string(), pa.float64()))
-            yield pa.RecordBatch.from_arrays([b.column(0), table, pa.array(p[:, -1])], names=["id", "categories", "score"])
-
-    scored = docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(
-        score, f"{id_col} bigint, categories map<string,double>, score double")
-    return scored.withColumn("toxic", F.col("score") >= (chain.cut if threshold is None else threshold))
+            texts = [t.as_py() or "" for t in b]
+            p = chain.probabilities([told(t, number) for t in texts]) if chain.weights else np.zeros((len(texts), 1))
+            p[[not WORDS.search(t) for t in texts]] = 0.0
+            yield pa.array(p.tolist(), pa.list_(pa.float64()))
+
+    return score
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   threshold: float | None = None, **options) -> DataFrame:
+    """One row per row of ``docs``: its id, categories (a map from category to probability),
+    score (probability that the text is toxic) and toxic (score >= ``threshold``; by default
+    the one that best tells toxic from clean among labelled texts scored by models that did
+    not see them, since scores are lower where toxic texts are rarer).
+
+    The model comes from ``learn_toxicity``, which takes ``options``.  Only words of the text are
+    inputs; null and empty texts have none and are not toxic.  Rows that repeat an id are scored each by
+    its own text.
+    """
+    chain = learn_toxicity(docs, labels, id_col, text_col, **options)
+    scored = docs.select(F.col(id_col).cast("bigint").alias(id_col), probabilities(chain)(text_col).alias("_p"))
+    score = F.element_at("_p", -1)
+    return scored.select(id_col, F.map_from_arrays(F.array(*map(F.lit, chain.categories)), "_p").alias("categories"), score.alias("score"),
+                         (score >= (chain.cut if threshold is None else threshold)).alias("toxic"))
