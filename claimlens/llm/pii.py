@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import stored
+from claimlens.llm.common import light, stored
 
 
 def _digits(hit: Column) -> Column:
@@ -76,20 +76,26 @@ def _tested(spans: Column, test: Callable[[Column], Column]) -> Column:
     return F.filter(spans, lambda s: test(s.hit))
 
 
+def _row(text: str) -> Column:
+    return F.struct("id", F.xxhash64(text).alias("text"))
+
+
 def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id and spans of protected entities, by start and kind."""
+    """One row per row of ``docs``: id, row (id and a hash of the text, so that rows which share
+    an id are told apart) and spans of protected entities, by start and kind."""
     text = F.coalesce(text_col, F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     for k, (kind, pattern, test) in enumerate(KINDS):
         rows = rows.withColumn(f"s{k}", _tested(_located(F.col("text"), F.lit(pattern), F.lit(kind), k), test))
-    return rows.select("id", F.array_sort(F.concat(*[f"s{k}" for k in range(len(KINDS))])).alias("entities"))
+    return rows.select("id", _row("text").alias("row"), F.array_sort(F.concat(*[f"s{k}" for k in range(len(KINDS))])).alias("entities"))
 
 
 def disclosing_terms(docs: DataFrame, entities: DataFrame, text_col: str = "text", min_sentences: int = 3,
-                     generalise_at: float = 0.8, remove_at: float = 0.95) -> DataFrame:
+                     generalise_at: float = 0.8, remove_at: float = 0.95, least_chance: float = 0.25) -> DataFrame:
     """(hit, term, disclosure, kind) for words that disclose an entity: they stand in a
     sentence with it, and the mutual information reaches the given shares of the entity's
-    information content.  Words are counted over all documents.
+    information content.  In a very large corpus that is soon reached, so P(e|t) must also be
+    at least ``least_chance``.  Words are counted over all documents.
 
     An entity mentioned once has words that stand only beside it by chance.  So fewer than
     ``min_sentences`` distinct sentences with both count against one more that has the word
@@ -109,7 +115,7 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame, text_col: str = "text
     p_given_term = F.least(F.lit(1.0), F.col("n") * copies / (F.col("term_docs") + doubt))
     share = F.log2(p_given_term / p_entity) / F.greatest(-F.log2(p_entity), F.lit(1e-9))
     told = together.join(sentences.join(mentions, "hit"), "hit").join(term_docs, "term").withColumn("disclosure", share)
-    return told.where(F.col("disclosure") >= generalise_at).select("hit", "term", "disclosure", F.when(
+    return told.where((F.col("disclosure") >= generalise_at) & (p_given_term >= least_chance)).select("hit", "term", "disclosure", F.when(
         F.col("disclosure") >= remove_at, "remove").otherwise("generalise").alias("kind"))
 
 
@@ -118,19 +124,20 @@ def find_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     of entities and of the words that disclose an entity of the same document.
 
     Offsets count code points, the end is exclusive; spans are ordered by start, then
-    by kind.  Null and empty texts have none.  Rows that repeat an id share the words
-    that disclose their entities.
+    by kind.  Null and empty texts have none.  Each row is judged by its own text, also where
+    ids are null or repeated.
     """
     entities = stored(find_entities(docs, id_col, text_col), "entities")
     terms = stored(disclosing_terms(docs, entities, text_col, **options), "disclosing-terms")
-    told = entities.select("id", F.explode("entities.hit").alias("hit")).distinct().join(terms, "hit").groupBy(
-        "id", "term").agg(F.max("kind").alias("kind"))
-    told = stored(told.groupBy("id", "kind").agg(F.array_join(F.collect_list("term"), "|").alias("terms")), "disclosed-documents")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(told, "id")
+    told = entities.select("row", F.explode("entities.hit").alias("hit")).distinct().join(terms, "hit").groupBy(
+        "row", "term").agg(F.max("kind").alias("kind"))
+    told = stored(told.groupBy("row", "kind").agg(F.array_join(F.collect_list("term"), "|").alias("terms")), "disclosed-documents")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("row", _row("text"))
+    texts = texts.select("row", "text").join(light(told), "row")
     whole_word = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), "terms", F.lit(r")(?![\p{L}\p{N}])"))
-    more = texts.select("id", F.explode(_located(F.col("text"), whole_word, F.col("kind"), len(KINDS))).alias("s")).groupBy(
-        "id").agg(F.collect_set("s").alias("more"))
-    return entities.join(more, "id", "left").select(F.col("id").alias(id_col), F.array_sort(F.concat(
+    more = texts.select("row", F.explode(_located(F.col("text"), whole_word, F.col("kind"), len(KINDS))).alias("s")).groupBy(
+        "row").agg(F.collect_set("s").alias("more"))
+    return entities.join(more, "row", "left").select(F.col("id").alias(id_col), F.array_sort(F.concat(
         "entities", F.coalesce("more", F.array().cast(f"array<{SPAN}>")))).alias("spans"))
 
 

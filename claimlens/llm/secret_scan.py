@@ -50,7 +50,7 @@ HEX = Rule("hex", r"[0-9a-f]{24,}")
 RULES = (ASSIGN, ACCESS, HEX,
          Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
          Rule("bearer", r"bearer\x20+[A-Za-z0-9._~+/-]{20,}=*", ignore_case=True),
-         Rule("url_login", r"[a-z]+://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"))
+         Rule("url_login", r"(?<![a-z])[a-z]+://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"))
 
 
 def trigram_query(pattern: str) -> Query:

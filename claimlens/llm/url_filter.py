@@ -3,7 +3,8 @@
 A curated rule names a host and the beginning of a path; it decides the pages of that
 host and its subdomains, and the longest fitting rule wins.  For all other pages,
 frequent combinations of URL tokens that go with one verdict are mined by FP-growth
-from labelled URLs.  Combinations with enough support and confidence become
+from labelled URLs.  Without labels, the curated rules are the teachers, and URLs that they leave
+open count against every rule.  Combinations with enough support and confidence become
 rules; a page meets only the rules filed under one of its own tokens, and the most
 confident rule whose tokens it has decides.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from claimlens.llm.common import stored
 
 BROADCAST_RULES = 100_000
+OPEN = "open"  # label of URLs that no curated rule decides
 
 
 def url_parts(url: str) -> tuple[Column, Column]:
@@ -55,7 +57,7 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
         F.element_at("consequent", 1).startswith("=") & (F.size("antecedent") <= max_tokens))
     rules = rules.select(F.array_sort("antecedent").alias("tokens"), F.substring(F.element_at("consequent", 1), 2, 1000)
                          .alias("verdict"), "confidence", "support").where(~F.exists("tokens", lambda t: t.startswith("=")))
-    rules = stored(rules.withColumn("rule_id", F.xxhash64("tokens", "verdict")), "mined-rules")
+    rules = stored(rules.where(F.col("verdict") != OPEN).withColumn("rule_id", F.xxhash64("tokens", "verdict")), "mined-rules")
     parts = rules.select("rule_id", "verdict", "confidence", "tokens", F.explode("tokens").alias("left_out"))
     parts = parts.select("rule_id", "verdict", "confidence", F.array_remove("tokens", F.col("left_out")).alias("tokens"))
     told = parts.join(rules.select("tokens", "verdict", F.col("confidence").alias("simpler")), ["tokens", "verdict"])
@@ -63,7 +65,7 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
 
 
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """(page key, verdict) by the most confident rule whose tokens the page has.
+    """(tokens, verdict) by the most confident rule whose tokens the page has.
 
     Rules are filed under their rarest token, so that common tokens of all URLs lead to
     few rules.  Distinct token sets are judged once.
@@ -75,30 +77,31 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
                                                        "support"), "rule-index")
     if index.count() <= BROADCAST_RULES:
         index = F.broadcast(index)
-    met = pages.select("set_id", "tokens", F.explode("tokens").alias("token")).join(index, "token")
+    met = pages.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
     met = met.where(F.size(F.array_except("needed", "tokens")) == 0)
     best = F.struct("confidence", "support", F.size("needed").alias("n"), "verdict")
-    return met.groupBy("set_id").agg(F.max(best).alias("best")).select("set_id", F.col("best.verdict").alias("mined"))
+    return met.groupBy("tokens").agg(F.max(best).alias("best")).select("tokens", F.col("best.verdict").alias("mined"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str = "page_id", url_col: str = "url",
                labels: DataFrame | None = None, default: str = "allow", **options) -> DataFrame:
     """One row per row of ``pages``: id, host, path, rule (curated, else null) and verdict.
 
-    Token combinations are mined from ``labels`` (id, verdict), or else from the URLs that
-    curated rules decide.  URLs that neither decides get ``default``; so do null URLs
-    and those without a host.
+    Token combinations are mined from ``labels`` (id, verdict), or else from all URLs as the
+    curated rules judge them: a combination then has a verdict only if most URLs with it have.
+    URLs that neither decides get ``default``; so do null URLs and those without a host.  Rows that
+    repeat an id are judged each by its own URL.
     """
     host, path = url_parts(url_col)
     parts = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     parts = parts.withColumn("curated", curated_rule(rules)).withColumn("tokens", url_tokens())
-    parts = stored(parts.withColumn("set_id", F.xxhash64("tokens")), "url-tokens")
+    parts = stored(parts, "url-tokens")
     if labels is None:
-        learn = parts.where("curated is not null").select("tokens", F.col("curated.verdict").alias("verdict"))
+        learn = parts.select("tokens", F.coalesce("curated.verdict", F.lit(OPEN)).alias("verdict"))
     else:
         learn = parts.join(labels.select(F.col(id_col).alias("id"), "verdict"), "id").select("tokens", "verdict")
-    open_sets = parts.where("curated is null and size(tokens) > 0").groupBy("set_id").agg(F.first("tokens").alias("tokens"))
+    open_sets = parts.where("curated is null and size(tokens) > 0").select("tokens").distinct()
     mined = match_rules(stored(open_sets, "open-urls"), mine_rules(learn, **options))
-    out = parts.join(mined, "set_id", "left")
+    out = parts.join(mined, "tokens", "left")
     verdict = F.coalesce("curated.verdict", "mined", F.lit(default))
     return out.select(F.col("id").alias(id_col), "host", "path", F.col("curated.rule").alias("rule"), verdict.alias("verdict"))

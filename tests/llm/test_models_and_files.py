@@ -62,12 +62,14 @@ def test_curated_and_mined_url_rules(spark):
     urls = ["https://m.shop.com/a?x#y", "http://EXAMPLE.com/en/1", "http://www.example.com/en/", "http://a.net/es/1", "http://org.org/es/",
             "http://xcom/", "nourl", None, "://", "http://com", "http://net.com?/es/"]
     rows = list(enumerate(urls)) + [(100 + k, f"http://h{k}.net/{'es' if k % 2 else 'fr'}/{k}") for k in range(40)]
+    rows += [(200 + k, f"http://a{k}.net/en/") for k in range(15)]
     table = spark.createDataFrame(rows, "page_id int, url string")
     got = {r.page_id: r for r in url_filter.judge_urls(table, jobs.URL_RULES).collect()}
     assert len(got) == len(rows)
     assert [got[k].rule for k in range(11)] == ["com/", "example.com/en/", "www.example.com/en/", "net/es/", None, None, None, None,
                                                 None, None, None]
     assert (got[0].host, got[0].path, got[10].host, got[10].path) == ("m.shop.com", "/a", "net.com", "")
+    assert got[200].rule is None and got[200].verdict == "allow"  # most pages of .net are blocked, but not in this language
     assert got[4].verdict == "block"  # by its token es, which goes with blocked pages
     assert got[6].verdict == got[7].verdict == "allow"
 
