@@ -22,7 +22,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space within pieces
-REMEMBERED = 300_000  # words, and pairs of pieces, remembered at a time
+REMEMBERED = 400_000  # words, and pairs of pieces, remembered at a time
+
+
+STRANGER = (1 << 20) - 1  # number of any character that has no piece
 
 
 class Memory(dict):
@@ -49,15 +52,14 @@ class PieceCodec:
         self.byte = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.ends = ahocorasick.Automaton()
         for piece in self.number:
-            self.ends.add_word(piece, piece)
+            self.ends.add_word(piece, (len(piece) - 1, self.number[piece]))
         self.ends.make_automaton()
         # No piece goes on behind a place that none of them spans: texts are cut there.
-        spanned = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.number)
-        lines = "" if any("\n" in p for p in self.number) else "\n"
-        self.cut = re.compile("(?s).+" if spanned else f"\n|{SPACE}*[^{SPACE}{lines}]+|{SPACE}+" if lines else
-                              f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
-        self.apart = Memory(lambda pair: self.merge(pair[0] + pair[1]) == list(pair))
-        self.whole = Memory(lambda piece: self.merge(piece) == [piece])
+        spanned = any("\n" in p or re.search(f"[^{SPACE}]{SPACE}", p) for p in self.number)
+        self.cut = re.compile("(?s).+" if spanned else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+").findall
+        self.piece = {i: p for p, i in self.number.items()} | {STRANGER: "\0"}
+        self.apart = Memory(self.stays_apart)
+        self.whole = Memory(lambda i: self.merge(self.piece[i]) == [self.piece[i]])
         self.known = Memory(self.ids)
 
     def merge(self, text: str) -> list[str]:
@@ -74,25 +76,34 @@ class PieceCodec:
                 ranks[k] = rank(parts[k] + parts[k + 1], never)
         return parts
 
-    def last_pieces(self, text: str) -> list[str]:
+    def stays_apart(self, pair: int) -> bool:
+        """Whether two pieces (their numbers in one) merge into themselves when they stand alone."""
+        two = [self.piece[pair >> 20], self.piece[pair & STRANGER]]
+        return self.merge("".join(two)) == two
+
+    def last_pieces(self, text: str) -> list[int]:
         """For every length n, the last piece of the first n characters (the first entry is unused)."""
-        last = ["", *text]  # characters without a piece stand alone
+        last = [STRANGER] * (len(text) + 1)  # characters without a piece stand alone
         done, apart = -1, self.apart
-        for end, piece in self.ends.iter(text):
+        for end, (back, piece) in self.ends.iter(text):
             if end > done:
-                start = end + 1 - len(piece)
-                if apart[last[start], piece] if start else self.whole[piece]:
+                start = end - back
+                if apart[last[start] << 20 | piece] if start else self.whole[piece]:
                     last[end + 1], done = piece, end
         return last
 
-    def ids(self, word: str) -> list[int]:
+    def ids(self, word: str) -> array:
         last, at, out = self.last_pieces(word), len(word), []
         while at:
-            piece = last[at]
-            i = self.number.get(piece)
-            out += [i] if i is not None else [self.byte[b] for b in reversed(piece.encode())]
-            at -= len(piece)
-        return out[::-1]
+            i = last[at]
+            if i == STRANGER:
+                at -= 1
+                out += [self.byte[b] for b in reversed(word[at].encode())]
+            else:
+                out.append(i)
+                at -= len(self.piece[i])
+        out.reverse()
+        return array("i", out)
 
     def encode(self, text: str) -> array:
         """Ids of ``text``, without an id for its end."""
