@@ -1,9 +1,11 @@
-"""The grid neighbour search equals a brute-force search, copies included."""
+"""The neighbour search equals a brute-force search, copies included."""
 
 import math
 import random
 
-from claimlens.ml.neighbors import knn
+import numpy as np
+
+from claimlens.ml.neighbors import knn, leaf_of, leaves_within, median_cuts
 
 
 def brute(points, k):
@@ -49,3 +51,34 @@ def test_knn_three_dims_far_points(spark):
     for pid, lst in res.items():
         assert [(n, dd) for _, n, dd in sorted(lst)] == exp[pid]
     assert len(res) == len(pts)
+
+
+def test_fifty_dimensions_over_many_leaves(spark):
+    rnd = random.Random(5)
+    pts = []
+    for i in range(600):
+        centre = i % 6 * 10.0  # dense regions far apart
+        pts.append((f"P{i:04d}", tuple(centre + rnd.gauss(0, 1) if i % 5 else centre for _ in range(50))))
+    names = [f"f{d}" for d in range(50)]
+    df = spark.createDataFrame([(p, *x) for p, x in pts], ", ".join(["id string", *[f"{n} double" for n in names]]))
+    got = knn(df, df, "id", names, 7, leaf_rows=40).collect()
+    res = {}
+    for r in got:
+        res.setdefault(r["id"], []).append((r["rank"], r["neighbor"], round(r["distance"], 9)))
+    assert {p: [(n, d) for _, n, d in sorted(v)] for p, v in res.items()} == brute(pts, 7)
+
+
+def test_queries_look_only_at_leaves_within_reach():
+    rnd = np.random.default_rng(1)
+    x = rnd.normal(size=(4000, 2)) * np.array([1, 5])
+    nodes = median_cuts(x, 64)
+    leaf = leaf_of(nodes, x)
+    assert len(set(leaf.tolist())) == 64 and np.bincount(leaf).max() < 100
+    for k in set(leaf.tolist()):
+        nodes[k].low, nodes[k].high = x[leaf == k].min(axis=0), x[leaf == k].max(axis=0)
+    for node in reversed(nodes):
+        if node.parts:
+            node.low = np.min([nodes[p].low for p in node.parts], axis=0)
+            node.high = np.max([nodes[p].high for p in node.parts], axis=0)
+    reached = leaves_within(nodes, x, np.full(len(x), 0.2))
+    assert np.mean([len(r) for r in reached]) < 6
