@@ -12,18 +12,17 @@ import functools
 import itertools
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
-import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.ml import models as M
-from claimlens.ml.diagnostics import moments
 from claimlens.ml.neighbors import knn
 from claimlens.ml.prepare import CORE, apply_preset, model_frame, preset_columns, robust_scale, robust_stats
 from claimlens.ml.sampling import draw, random_oversample, stratified_folds, uniform
-from claimlens.operators.metrics import scores_by
+from claimlens.operators.metrics import METRICS, Metric, scores_by
 from claimlens.session import new_work_dir
 
 FITTERS: dict[str, Callable[..., M.Scorer]] = {
@@ -42,8 +41,7 @@ BALANCED = {"logistic", "sgd_logistic", "rbf_svm", "lda", "qda", "forest", "knn"
 CORE_MODELS = {"qda"}
 # Models that flag at the business-gain break-even probability.
 GAIN_THRESHOLD = {"forest", "qda"}
-# The ends of each family's search range; every combination is tried.  Pass other grids
-# for a finer search.
+# Short lists of values for studies that tune many models.
 GRIDS = {
     "logistic": {"penalty": ["l1", "l2"], "C": [0.25, 4.5]},
     "sgd_logistic": {"alpha": [1e-4, 5e-3]},
@@ -55,6 +53,26 @@ GRIDS = {
     "boosting": {"rate": [0.05, 0.2], "trees": [10, 20], "depth": [2, 4]},
     "knn": {"k": list(range(70, 80))},
 }
+
+
+def spaced(low: float, high: float, n: int) -> list[float]:
+    """``n`` values from ``low`` to ``high`` with equal ratios."""
+    return [float(f"{low * (high / low) ** (i / (n - 1)):.3g}") for i in range(n)]
+
+
+# The full search range of each family's parameters.
+RANGES = {
+    "logistic": {"penalty": ["l1", "l2"], "C": spaced(0.08, 5.0, 20)},
+    "sgd_logistic": {"alpha": spaced(1e-4, 5e-3, 30)},
+    "linear_svm": {"C": spaced(0.01, 2.0, 20)},
+    "rbf_svm": {"C": spaced(0.001, 2.0, 20)},
+    "lda": {},
+    "qda": {"reg": spaced(0.01, 0.9, 12)},
+    "forest": {"depth": list(range(1, 31)), "trees": list(range(10, 110, 10))},
+    "boosting": {"pos_weight": [400.0, 500.0, *map(float, range(600, 750, 10))], "rate": spaced(0.05, 0.3, 6),
+                 "trees": list(range(10, 21)), "depth": list(range(2, 15))},
+    "knn": {"k": list(range(70, 80))},
+}
 FOLDS = 5
 # Each iteration of a fit is a short Spark job, so several fits share the cluster.
 PARALLEL_FITS = 8
@@ -91,6 +109,32 @@ class Prepared:
         self.core_train = written(core.where(~F.col("holdout")), "core-train", self.parts)
         self.core_test = written(core.where(F.col("holdout")), "core-test", self.parts)
         self.seed = seed
+        self._balanced: dict[tuple, DataFrame] = {}
+        self._lock = Lock()
+
+    def folds(self, model: str, k: int = FOLDS) -> DataFrame:
+        """The training rows that ``model`` reads, with ``fold``; written once for all models."""
+        key = ("folds", model in CORE_MODELS or model == "knn", k)
+        with self._lock:
+            if key not in self._balanced:
+                parts = stratified_folds(self.train.select("Provider", "label"), "Provider", "label", k, self.seed)
+                self._balanced[key] = written(self.rows(model)[0].join(parts.select("Provider", "fold"), on="Provider"), "folds", self.parts)
+            return self._balanced[key]
+
+    def balanced(self, model: str, sampler: str, fold: int | None = None, k: int = FOLDS) -> DataFrame:
+        """Training rows for ``model``, without those of ``fold``, balanced by ``sampler``.  Each set
+        is made once and shared by all models that read the same columns."""
+        rows, columns = self.rows(model)
+        learn = rows if fold is None else self.folds(model, k).where(F.col("fold") != fold)
+        key = (tuple(columns), sampler, fold, k)
+        if key not in self._balanced:
+            self._balanced[key] = balance(learn, columns, sampler, self.seed).persist()
+        return self._balanced[key]
+
+    def release(self) -> None:
+        """Free the memory of balanced rows; they are read from their tables if needed again."""
+        for rows in self._balanced.values():
+            rows.unpersist()
 
     def rows(self, model: str, holdout: bool = False) -> tuple[DataFrame, list[str]]:
         """The training (or holdout) rows that ``model`` reads, and its feature columns."""
@@ -151,7 +195,7 @@ def balance(train: DataFrame, columns: Sequence[str], sampler: str, seed: int) -
     if sampler == "random":
         out = random_oversample(raw, "Provider", "label", seed).drop("copy")
     elif sampler == "smote":
-        out = smote_on_axes(raw, columns, seed)
+        out = smote(raw, columns, columns, 5, seed).drop("synthetic")
     elif sampler == "none":
         out = raw
     else:
@@ -160,23 +204,16 @@ def balance(train: DataFrame, columns: Sequence[str], sampler: str, seed: int) -
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(out)
 
 
-def smote_on_axes(train: DataFrame, columns: Sequence[str], seed: int, axes: int = 3) -> DataFrame:
-    """SMOTE whose neighbours are found on the principal axes of all ``columns``, where a
-    neighbour search stays cheap whatever the number of features."""
-    n, total, products = moments(train, columns)[0]
-    mean = total / n
-    _, vectors = np.linalg.eigh(products / n - np.outer(mean, mean))
-    named = {f"_axis{k}": sum((F.col(c) * F.lit(float(w)) for c, w in zip(columns, v, strict=True)), F.lit(0.0))
-             for k, v in enumerate(vectors.T[::-1][:axes])}
-    wide = train.withColumns(named)
-    return smote(wide, [*columns, *named], list(named), 5, seed).drop("synthetic", *named)
+def sampler_for(model: str, sampler: str) -> str:
+    """Models that weight classes learn from the rows as they are."""
+    return sampler if model in BALANCED else "none"
 
 
-def fit(model: str, train: DataFrame, columns: Sequence[str], sampler: str = "random", seed: int = 42,
-        **params) -> M.Scorer:
-    """Fit ``model`` on training rows (balanced first when the model expects it)."""
-    rows = balance(train, columns, sampler if model in BALANCED else "none", seed)
-    return FITTERS[model](rows, **odds(model, train, sampler), **params)
+def fit(model: str, prep: Prepared, sampler: str | None = None, **params) -> M.Scorer:
+    """Fit ``model`` on all training rows; without a ``sampler``, they are balanced at random if
+    the model expects it."""
+    used = sampler or sampler_for(model, "random")
+    return FITTERS[model](prep.balanced(model, used), **odds(model, prep.rows(model)[0], used), **params)
 
 
 def odds(model: str, train: DataFrame, sampler: str) -> dict[str, float]:
@@ -193,72 +230,108 @@ def predictions(scorer: M.Scorer, rows: DataFrame) -> DataFrame:
     return scorer(rows).select("Provider", "label", F.col("prediction").cast("int").alias("predicted"))
 
 
-def knn_predict(train: DataFrame, rows: DataFrame, ks: Sequence[int]) -> DataFrame:
-    """Vote of the k nearest training providers on the core profile, for every k in
-    ``ks``: (Provider, label, k, predicted).
-
-    Each voter is a real provider.  Its vote weighs as much as its class is rare, which is
-    what voting among oversampled copies amounts to; ties go to 0.
-    """
+def knn_predict(balanced: DataFrame, rows: DataFrame, ks: Sequence[int]) -> DataFrame:
+    """Majority vote of the k nearest ``balanced`` training rows on the core profile, for every
+    k in ``ks``: (Provider, label, k, predicted).  Copies and synthetic rows vote like any other;
+    distance ties go by Provider, vote ties to 0."""
     cols = list(CORE)
-    sizes = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    near = knn(train.select("Provider", *cols), rows.select("Provider", *cols), "Provider", cols, max(ks), exclude_self=False)
-    near = near.join(train.select(F.col("Provider").alias("neighbor"), F.col("label").alias("_nl")), on="neighbor")
-    vote = F.when(F.col("_nl") == 1, F.lit(1.0 / sizes.get(1, 1))).otherwise(F.lit(-1.0 / sizes.get(0, 1)))
-    votes = near.select("Provider", "rank", vote.alias("_v"), F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
-    pred = votes.where(F.col("rank") <= F.col("k")).groupBy("Provider", "k").agg(
-        (F.sum("_v") > 1e-12).cast("int").alias("predicted"))
+    near = knn(balanced.select("Provider", *cols), rows.select("Provider", *cols), "Provider", cols, max(ks), exclude_self=False)
+    voters = balanced.select(F.col("Provider").alias("neighbor"), F.col("label").alias("_nl")).distinct()
+    votes = near.join(voters, on="neighbor").select("Provider", "rank", "_nl", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
+    pred = votes.where(F.col("rank") <= F.col("k")).groupBy("Provider", "k").agg((F.avg("_nl") > 0.5).cast("int").alias("predicted"))
     return rows.select("Provider", "label").join(pred, on="Provider")
 
 
-def tune(prep: Prepared, model: str, grid: dict[str, list] | None = None, metric: str = "gain",
-         sampler: str = "random", k: int = FOLDS) -> tuple[dict, float, list[tuple[dict, float]]]:
-    """Grid search with stratified k-fold cross-validation on training providers.
-
-    Each fold's training rows are balanced once for all candidates, fits run in parallel,
-    and one grouped aggregate scores all predictions.  Returns the best parameters,
-    their mean fold score and every candidate's score."""
+def search(grid: dict[str, list], score: Callable[[list[dict], Sequence[int]], list[list[float]]],
+           folds: int = FOLDS) -> tuple[dict, list[tuple[dict, float, int]]]:
+    """Find the best combination of ``grid`` by successive halving.
+
+    ``score(candidates, folds)`` returns the scores of each candidate by fold.  The ends and
+    middles of all ranges are tried on one fold.  The best third, and the values around
+    the best at half the distance, go on with twice as many folds, until all folds count and the
+    best has no better neighbour.  Returns the best parameters, and each candidate with
+    its mean score and the number of folds that it was tried on."""
+    values, last = list(grid.values()), [len(v) - 1 for v in grid.values()]
+    points = set(itertools.product(*[{0, n // 2, n} for n in last]))
+    stride = [n // 2 for n in last]
+    known: dict[tuple, list[float]] = {}
+    used = 1 if len(points) > 3 or any(n > 2 for n in last) else folds
+    while True:
+        for done in {len(known.get(p, ())) for p in points}:
+            new = sorted(p for p in points if len(known.get(p, ())) == done)
+            if done < used:
+                found = score([dict(zip(grid, [v[i] for v, i in zip(values, p, strict=True)], strict=True)) for p in new], range(done, used))
+                for p, s in zip(new, found, strict=True):
+                    known[p] = [*known.get(p, ()), *s]
+        ranked = sorted(points, key=lambda p: (-sum(known[p]) / len(known[p]), p))
+        fine = used == folds and max(stride, default=0) <= 1
+        stride, used = [(n + 1) // 2 for n in stride], min(folds, 2 * used)
+        around = {(*ranked[0][:i], at, *ranked[0][i + 1:]) for i, n in enumerate(stride) if n
+                  for at in (ranked[0][i] - n, ranked[0][i] + n) if 0 <= at <= last[i]}
+        if fine and all(len(known.get(p, ())) == folds for p in around):
+            break
+        points = {*ranked[:max(3, len(ranked) // 3)], *around}
+    name = lambda p: dict(zip(grid, [v[i] for v, i in zip(values, p, strict=True)], strict=True))
+    return name(ranked[0]), [(name(p), sum(s) / len(s), len(s)) for p, s in known.items()]
+
+
+def tune(prep: Prepared, model: str, grid: dict[str, list] | None = None, metric: str | Metric = "gain",
+         sampler: str | None = None, k: int = FOLDS) -> tuple[dict, float, list[tuple[dict, float, int]]]:
+    """Search ``grid`` with stratified k-fold cross-validation on training providers.
+
+    ``metric`` is the name of a known one or any function of totals (see ``operators.metrics``)
+    over label, predicted and the columns of ``prep.frame``.  Each fold's training rows
+    are balanced once for all candidates and models, and fits run in parallel.  Returns the best
+    parameters, their mean fold score and every candidate's score with its number of folds."""
     grid = GRIDS[model] if grid is None else grid
-    candidates = [dict(zip(grid, values, strict=True)) for values in itertools.product(*grid.values())]
-    base, columns = prep.rows(model)
-    folds = stratified_folds(prep.train.select("Provider", "label"), "Provider", "label", k, prep.seed)
-    data = written(base.join(folds.select("Provider", "fold"), on="Provider", how="inner"), "folds", prep.parts)
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        if model == "knn":
-            number = F.create_map(*[x for i, c in enumerate(candidates) for x in (F.lit(c["k"]), F.lit(i))])
-            parts = list(pool.map(lambda f: knn_predict(
-                data.where(F.col("fold") != f), data.where(F.col("fold") == f), grid["k"]).select(
-                "label", "predicted", number[F.col("k")].alias("candidate"), F.lit(f).alias("fold")), range(k)))
-        else:
-            used = sampler if model in BALANCED else "none"
-            rows = list(pool.map(lambda f: balance(data.where(F.col("fold") != f), columns, used, prep.seed), range(k)))
-            factors = [odds(model, data.where(F.col("fold") != f), sampler) for f in range(k)]
+    used = sampler or sampler_for(model, "random")
+    data = prep.folds(model, k)
+
+    def scored(pred: DataFrame) -> dict[tuple[int, int], float]:
+        if callable(metric):
+            pred = pred.join(prep.frame.drop("label", "holdout"), "Provider")
+        by = {"score": metric if callable(metric) else METRICS[metric]}
+        return {(r["candidate"], r["fold"]): r["score"] or 0.0 for r in scores_by(pred, ["candidate", "fold"], by).collect()}
+
+    def score(candidates: list[dict], folds: Sequence[int]) -> list[list[float]]:
+        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+            learn = dict(zip(folds, pool.map(lambda f: prep.balanced(model, used, f, k), folds), strict=True))
+            factors = {f: odds(model, data.where(F.col("fold") != f), used) for f in folds}
 
             def predict(task: tuple[int, int]) -> DataFrame:
                 i, f = task
-                scorer = FITTERS[model](rows[f], **factors[f], **candidates[i])
-                return predictions(scorer, data.where(F.col("fold") == f)).select(
-                    "label", "predicted", F.lit(i).alias("candidate"), F.lit(f).alias("fold"))
-
-            parts = list(pool.map(predict, itertools.product(range(len(candidates)), range(k))))
-    scored = scores_by(functools.reduce(DataFrame.unionByName, parts), ["candidate", "fold"]).groupBy("candidate").agg(
-        F.avg(F.coalesce(metric, F.lit(0.0))).alias("score")).collect()
-    found = {r["candidate"]: r["score"] for r in scored}
-    scores = [(c, found[i]) for i, c in enumerate(candidates) if i in found]
-    best = max(scores, key=lambda t: t[1])
-    return best[0], best[1], scores
+                scorer = FITTERS[model](learn[f], **factors[f], **candidates[i])
+                return predictions(scorer, data.where(F.col("fold") == f)).withColumns({"candidate": F.lit(i), "fold": F.lit(f)})
+
+            parts = list(pool.map(predict, itertools.product(range(len(candidates)), folds)))
+        found = scored(functools.reduce(DataFrame.unionByName, parts))
+        return [[found.get((i, f), 0.0) for f in folds] for i in range(len(candidates))]
+
+    if model == "knn":  # one neighbour search answers every k
+        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+            parts = list(pool.map(lambda f: knn_predict(prep.balanced(model, used, f, k), data.where(F.col("fold") == f), grid["k"])
+                                  .withColumnRenamed("k", "candidate").withColumn("fold", F.lit(f)), range(k)))
+        found = scored(functools.reduce(DataFrame.unionByName, parts))
+        scores = [({"k": c}, sum(found.get((c, f), 0.0) for f in range(k)) / k, k) for c in grid["k"]]
+        best = max(scores, key=lambda t: t[1])[0]
+    else:
+        best, scores = search(grid, score, k)
+    return best, next(s for c, s, _ in scores if c == best), scores
 
 
 def holdout_predictions(spark: SparkSession, source_dir: str, model: str, preset: str = "final",
-                        sampler: str = "random", tuned: bool = False, metric: str = "gain",
+                        sampler: str | None = None, tuned: bool = False, metric: str | Metric = "gain",
                         params: dict | None = None, prep: Prepared | None = None) -> DataFrame:
     """(Provider, label, predicted) for every holdout provider."""
     prep = prep or Prepared(spark, source_dir, preset)
     p = dict(params or {})
     if tuned or (model == "knn" and "k" not in p):
         p.update(tune(prep, model, None, metric, sampler)[0])
-    train, columns = prep.rows(model)
-    test, _ = prep.rows(model, holdout=True)
+    return predict_rows(prep, model, p, prep.rows(model, holdout=True)[0], sampler)
+
+
+def predict_rows(prep: Prepared, model: str, params: dict, rows: DataFrame, sampler: str | None = None) -> DataFrame:
+    """(Provider, label, predicted) for ``rows`` by ``model`` fitted on all training rows."""
     if model == "knn":
-        return knn_predict(train, test, [p["k"]]).drop("k")
-    return predictions(fit(model, train, columns, sampler, prep.seed, **p), test)
+        return knn_predict(prep.balanced(model, sampler or "random"), rows, [params["k"]]).drop("k")
+    return predictions(fit(model, prep, sampler, **params), rows)

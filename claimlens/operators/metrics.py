@@ -8,11 +8,16 @@ a 20-dollar-an-hour investigator (160 dollars) and each fraudulent provider at
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Gain constants: value recovered per fraudulent provider, investigator hours per
 # flagged provider and the hourly rate.
+# A metric is a function of ``total``, which sums a column expression over all judged rows.
+# Expressions may use label, predicted (0 or 1) and any other column of the rows.
+Metric = Callable[[Callable[[Column], Column]], Column]
 FRAUD_VALUE = 1876.7
 INVESTIGATION_HOURS = 8
 HOURLY_RATE = 20
@@ -119,11 +124,54 @@ def rule_gains(pred: DataFrame, rules: dict, label: str = "label") -> DataFrame:
     return c.select("rule", "TP", "FP", "FN", gain_expr(F.col("TP"), F.col("FP"), F.col("FN")).alias("gain"))
 
 
-def scores_by(pred: DataFrame, keys: list[str], label: str = "label", prediction: str = "predicted") -> DataFrame:
-    """Business gain, recall and f1 of each group of predictions."""
-    y, p = F.col(label), F.col(prediction)
-    c = pred.groupBy(*keys).agg(F.count_if((y == 1) & (p == 1)).alias("TP"), F.count_if((y == 0) & (p == 1)).alias("FP"),
-                                F.count_if((y == 1) & (p == 0)).alias("FN"))
-    tp, fp, fn = (F.col(x) for x in ("TP", "FP", "FN"))
-    return c.select(*keys, gain_expr(tp, fp, fn).alias("gain"), _div0(tp, tp + fn).alias("recall"),
-                    _div0(2 * tp, 2 * tp + fp + fn).alias("f1"))
+def _hits(total: Callable[[Column], Column]) -> tuple[Column, Column, Column]:
+    """True positives, false positives and false negatives."""
+    y, p = F.col("label"), F.col("predicted")
+    return tuple(total(c.cast("int")) for c in ((y == 1) & (p == 1), (y == 0) & (p == 1), (y == 1) & (p == 0)))
+
+
+def _gain(total):
+    return gain_expr(*_hits(total))
+
+
+def _recall(total):
+    tp, _, fn = _hits(total)
+    return _div0(tp, tp + fn)
+
+
+def _f1(total):
+    tp, fp, fn = _hits(total)
+    return _div0(2 * tp, 2 * tp + fp + fn)
+
+
+METRICS: dict[str, Metric] = {"gain": _gain, "recall": _recall, "f1": _f1}
+
+
+def scores_by(pred: DataFrame, keys: list[str], metrics: dict[str, Metric] = METRICS) -> DataFrame:
+    """Each group of predictions with its ``metrics`` by name; by default business gain, recall and f1."""
+    return pred.groupBy(*keys).agg(*[m(F.sum).alias(name) for name, m in metrics.items()])
+
+
+def cutoff_scores(rows: DataFrame, value: str, metrics: dict[str, Metric]) -> DataFrame:
+    """``metrics`` of flagging all rows whose ``value`` is at least a cutoff, for every distinct
+    value as the cutoff: (cutoff, one column per metric).
+
+    What a row adds to a metric's sums depends on whether it is flagged.  Both amounts are
+    summed per distinct value first; running sums over those then give every cutoff, so no
+    row is judged more than once."""
+    sums: list[Column] = []
+
+    def total(part: Column) -> Column:
+        sums.append(part)
+        return F.col(f"_total{len(sums) - 1}")
+
+    scores = [m(total).alias(name) for name, m in metrics.items()]
+    per = None
+    for flagged in (0, 1):
+        judged = rows.withColumn("predicted", F.lit(flagged)).groupBy(F.col(value).alias("cutoff")).agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(f"_{'if' if flagged else 'un'}{i}") for i, c in enumerate(sums)])
+        per = judged if per is None else per.join(judged, "cutoff")
+    from_here, before = Window.orderBy(F.desc("cutoff")), Window.orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
+    totals = [(F.sum(f"_if{i}").over(from_here) + F.coalesce(F.sum(f"_un{i}").over(before), F.lit(0))).alias(f"_total{i}")
+              for i in range(len(sums))]
+    return per.select("cutoff", *totals).select("cutoff", *scores)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.ml.diagnostics import correlation_long
-from claimlens.ml.experiment import Prepared, holdout_predictions, tune
+from claimlens.ml.experiment import Prepared, holdout_predictions, search, tune
 from claimlens.ml.neighbors import knn
 from claimlens.ml.prepare import model_frame
 from claimlens.plans import models, study
@@ -26,6 +26,33 @@ def test_grid_search_scores_every_candidate_and_saves_the_best(spark, sf001, pre
     assert len(best) == 1 and best[0].refitted and best[0].cv_score == max(r.cv_score for r in rows if r.model == "logistic")
 
 
+def test_search_finds_an_optimum_inside_the_ranges_with_few_fits():
+    fits = []
+
+    def score(candidates, folds):
+        fits.extend((str(c), f) for c in candidates for f in folds)
+        return [[-(c["C"] - 13) ** 2 - 3 * (c["depth"] - 22) ** 2 - 50 * (c["kind"] == "b") for _ in folds] for c in candidates]
+
+    grid = {"C": list(range(20)), "kind": ["a", "b"], "depth": list(range(30))}
+    best, tried = search(grid, score)
+    assert best == {"C": 13, "kind": "a", "depth": 22}
+    assert len(fits) == len(set(fits)) < 150 and max(n for _, _, n in tried) == 5
+    assert search({}, lambda c, folds: [[1.0 for _ in folds] for _ in c]) == ({}, [({}, 1.0, 5)])
+
+
+def test_tuning_on_a_metric_of_ones_own(spark, sf001, prep):
+    def few_flags(total):
+        """Minus the claims of flagged providers: the fewer are flagged, the better."""
+        return -total(F.col("predicted") * F.col("Claim_Count"))
+
+    def many_flags(total):
+        return total(F.col("predicted"))
+
+    grid = {"reg": [0.01, 0.9]}
+    few, many = (tune(prep, "qda", grid, m) for m in (few_flags, many_flags))
+    assert few[1] == max(s for _, s, _ in few[2]) <= 0 <= many[1] == max(s for _, s, _ in many[2])
+
+
 def test_experiment_ranks_families_by_gain(spark, sf001, prep):
     rows = study.fraud_experiment(spark, sf001, grids=SMALL, prep=prep).orderBy("rank").collect()
     assert len(rows) == 2 and rows[0].gain >= rows[1].gain
@@ -39,7 +66,7 @@ def test_samplers_are_compared_on_both_parts(spark, sf001, prep):
 
 def test_neighbour_votes_cover_the_holdout(spark, sf001, prep):
     best, _, scores = tune(prep, "knn")
-    assert [c["k"] for c, _ in scores] == list(range(70, 80)) and best["k"] in range(70, 80)
+    assert [c["k"] for c, _, _ in scores] == list(range(70, 80)) and best["k"] in range(70, 80)
     pred = holdout_predictions(spark, sf001, "knn", prep=prep, params=best)
     assert pred.count() == pred.select("Provider").distinct().count() == prep.test.count()
 
