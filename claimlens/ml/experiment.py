@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from threading import Lock
 
@@ -78,6 +79,15 @@ FOLDS = 5
 PARALLEL_FITS = 8
 
 
+MODELS_AT_ONCE = 4
+
+
+def side_by_side(work: Callable, tasks: Iterable) -> list:
+    """``work`` on every task, a few at a time, since single fits leave most of a cluster idle."""
+    with ThreadPoolExecutor(MODELS_AT_ONCE) as pool:
+        return list(pool.map(work, tasks))
+
+
 def written(rows: DataFrame, name: str, partitions: int = 0) -> DataFrame:
     """``rows`` written once and read back.  A study plans thousands of short jobs over the
     same rows; read from a table, they don't carry the plan that made them."""
@@ -109,31 +119,36 @@ class Prepared:
         self.core_train = written(core.where(~F.col("holdout")), "core-train", self.parts)
         self.core_test = written(core.where(F.col("holdout")), "core-test", self.parts)
         self.seed = seed
-        self._balanced: dict[tuple, DataFrame] = {}
-        self._lock = Lock()
+        self._made: dict[tuple, DataFrame] = {}
+        self._locks: defaultdict[tuple, Lock] = defaultdict(Lock)
 
     def folds(self, model: str, k: int = FOLDS) -> DataFrame:
         """The training rows that ``model`` reads, with ``fold``; written once for all models."""
-        key = ("folds", model in CORE_MODELS or model == "knn", k)
-        with self._lock:
-            if key not in self._balanced:
-                parts = stratified_folds(self.train.select("Provider", "label"), "Provider", "label", k, self.seed)
-                self._balanced[key] = written(self.rows(model)[0].join(parts.select("Provider", "fold"), on="Provider"), "folds", self.parts)
-            return self._balanced[key]
+        rows, columns = self.rows(model)
+
+        def make() -> DataFrame:
+            parts = stratified_folds(self.train.select("Provider", "label"), "Provider", "label", k, self.seed)
+            return written(rows.join(parts.select("Provider", "fold"), on="Provider"), "folds", self.parts)
+
+        return self._once(("folds", tuple(columns), k), make)
+
+    def _once(self, key: tuple, make: Callable[[], DataFrame]) -> DataFrame:
+        """The rows made for ``key``, by the first of all threads that ask for them."""
+        with self._locks[key]:
+            if key not in self._made:
+                self._made[key] = make()
+            return self._made[key]
 
     def balanced(self, model: str, sampler: str, fold: int | None = None, k: int = FOLDS) -> DataFrame:
         """Training rows for ``model``, without those of ``fold``, balanced by ``sampler``.  Each set
         is made once and shared by all models that read the same columns."""
         rows, columns = self.rows(model)
         learn = rows if fold is None else self.folds(model, k).where(F.col("fold") != fold)
-        key = (tuple(columns), sampler, fold, k)
-        if key not in self._balanced:
-            self._balanced[key] = balance(learn, columns, sampler, self.seed).persist()
-        return self._balanced[key]
+        return self._once((tuple(columns), sampler, fold, k), lambda: balance(learn, columns, sampler, self.seed).persist())
 
     def release(self) -> None:
         """Free the memory of balanced rows; they are read from their tables if needed again."""
-        for rows in self._balanced.values():
+        for rows in self._made.values():
             rows.unpersist()
 
     def rows(self, model: str, holdout: bool = False) -> tuple[DataFrame, list[str]]:

@@ -11,35 +11,54 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.operators.quantiles import exact_quantiles
 
 
-def equal_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
+def equal_bin(x: Column, lo: Column, hi: Column, bins: Column) -> Column:
     """1-based bin of ``x`` among ``bins`` equal bins over [lo, hi]; the maximum goes to
     the last bin and everything to bin 1 when lo == hi."""
-    raw = F.floor(F.lit(bins) * (x - lo) / (hi - lo)) + F.lit(1)
-    return F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")
+    raw = F.floor(bins * (x - lo) / F.nullif(hi - lo, F.lit(0))) + F.lit(1)
+    return F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, bins)).cast("int")
 
 
 def histogram(counts: DataFrame, by: Sequence[str], bins: int = 30) -> DataFrame:
     """Per group of ``by``: bins between the group's min and max with edges, counts and
     the share of the group.  ``counts`` has columns by..., value, n."""
+    edges = counts.groupBy(*by).agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.lit(bins).alias("bins"))
+    return binned(counts, by, edges)
+
+
+def binned(counts: DataFrame, by: Sequence[str], edges: DataFrame) -> DataFrame:
+    """Histogram with ``bins`` equal bins from ``lo`` to ``hi``, given for each group by ``edges``.
+    Values outside are left out; empty bins have no row."""
     by = list(by)
-    stats = counts.groupBy(*by).agg(F.min("value").alias("lo"), F.max("value").alias("hi"),
-                                    F.sum("n").alias("size"))
-    j = counts.join(stats, on=by, how="inner")
-    j = j.withColumn("bin", equal_bin(F.col("value"), F.col("lo"), F.col("hi"), bins))
-    g = j.groupBy(*by, "bin").agg(F.sum("n").alias("count"), F.first("lo").alias("lo"), F.first("hi").alias("hi"),
-                                  F.first("size").alias("size"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    return g.select(*by, "bin",
-                    (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_low"),
-                    (F.col("lo") + F.col("bin") * width).alias("bin_high"),
-                    F.col("count").cast("bigint").alias("count"),
-                    (F.col("count") / F.col("size")).alias("probability"))
+    j = counts.join(F.broadcast(edges), on=by, how="inner").where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+    j = j.withColumn("bin", equal_bin(F.col("value"), F.col("lo"), F.col("hi"), F.col("bins")))
+    g = j.groupBy(*by, "bin", "lo", "hi", "bins").agg(F.sum("n").alias("count"))
+    width = (F.col("hi") - F.col("lo")) / F.col("bins")
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(*by))
+    return g.select(*by, "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_low"), (F.col("lo") + F.col("bin") * width).alias("bin_high"),
+                    F.col("count").cast("bigint").alias("count"), share.alias("probability"))
+
+
+def automatic_edges(values: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
+    """Edges for ``binned`` from the data: as many bins as spread and count call for, the greater
+    of log2(n) + 1 and the range over 2 * IQR / cbrt(n), rounded up."""
+    ends = values.groupBy(*by).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
+    q = exact_quantiles(values, value, [0.25, 0.75], by=by)
+    iqr = F.col("q_1") - F.col("q_0")
+    by_count, by_spread = F.log2("n") + 1, (F.col("hi") - F.col("lo")) * F.cbrt("n") / (2 * iqr)
+    bins = F.ceil(F.when(iqr > 0, F.greatest(by_count, by_spread)).otherwise(by_count)).cast("int")
+    return q.join(ends, on=list(by)).select(*by, "lo", "hi", bins.alias("bins"))
+
+
+def width_edges(counts: DataFrame, by: Sequence[str], width: float) -> DataFrame:
+    """Edges for ``binned`` with bins of a given width, which start at multiples of it."""
+    lo, hi = F.floor(F.min("value") / width) * width, (F.floor(F.max("value") / width) + 1) * width
+    return counts.groupBy(*by).agg(lo.alias("lo"), hi.alias("hi"), F.round((hi - lo) / width).cast("int").alias("bins"))
 
 
 def box_stats(values: DataFrame, by: Sequence[str], value: str = "x") -> DataFrame:

@@ -60,7 +60,25 @@ def scatter_bins(spark: SparkSession, source_dir: str, bins: int = 20) -> DataFr
     r = j.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     if r[0] is None:
         return spark.createDataFrame([], "PotentialFraud int, x_bin int, y_bin int, count bigint")
-    xb = dist.equal_bin(F.col("x"), F.lit(r[0]), F.lit(r[1]), bins)
-    yb = dist.equal_bin(F.col("y"), F.lit(r[2]), F.lit(r[3]), bins)
+    xb = dist.equal_bin(F.col("x"), F.lit(r[0]), F.lit(r[1]), F.lit(bins))
+    yb = dist.equal_bin(F.col("y"), F.lit(r[2]), F.lit(r[3]), F.lit(bins))
     return j.groupBy("PotentialFraud", xb.alias("x_bin"), yb.alias("y_bin")).agg(
         F.sum("n").cast("bigint").alias("count"))
+
+
+LONGEST_STAY = 36
+
+
+def inpatient_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histograms of inpatient amounts, with bins chosen from the data, and of stays and claim
+    durations, one bin a day."""
+    c = claims(spark, source_dir, ["InscClaimAmtReimbursed", "DeductibleAmtPaid", "AdmissionDt", "DischargeDt", "ClaimStartDt", "ClaimEndDt"],
+               kinds=[INPATIENT])
+    amounts = {"reimbursed": F.col("InscClaimAmtReimbursed"), "deductible": F.when(F.col("DeductibleAmtPaid") > 0, F.col("DeductibleAmtPaid"))}
+    days = {"hospital_days": F.date_diff("DischargeDt", "AdmissionDt"), "claim_days": F.date_diff("ClaimEndDt", "ClaimStartDt")}
+    measures = F.array(*[F.struct(F.lit(k).alias("measure"), v.cast("double").alias("value")) for k, v in (amounts | days).items()])
+    values = c.select(F.inline(measures)).where(F.col("value").isNotNull())
+    counts = values.groupBy("measure", "value").agg(F.count("*").alias("n"))
+    fixed = spark.createDataFrame([(d, 0.0, float(LONGEST_STAY), LONGEST_STAY) for d in days], "measure string, lo double, hi double, bins int")
+    edges = dist.automatic_edges(values.where(F.col("measure").isin(*amounts)), ["measure"]).unionByName(fixed)
+    return dist.binned(counts, ["measure"], edges).withColumn("bin", F.col("bin").cast("bigint"))

@@ -3,11 +3,12 @@ the overlap between duplicate filing and fraud labels."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.operators import duplicates as dup
 from claimlens.operators.labels import labelled_providers
+from claimlens.operators.metrics import Metric, cutoff_scores
 from claimlens.plans.common import DUP_COLUMNS, claims, labels
 
 
@@ -57,3 +58,28 @@ def provider_duplicate_claims(spark: SparkSession, source_dir: str) -> DataFrame
     """Per labelled train provider with claims: DuplicateClaims and their rounded share."""
     per = dup.provider_duplicate_features(claims(spark, source_dir, DUP_COLUMNS, split="train"))
     return per.join(labelled_providers(labels(spark, source_dir)).select("Provider"), on="Provider", how="left_semi")
+
+
+AUDIT_COST = 160
+
+
+def money_recovered(total) -> Column:
+    """What audits bring in: the duplicates of fraudulent providers, less the cost of every audit."""
+    caught = (F.col("predicted") == 1) & (F.col("label") == 1)
+    return total(F.when(caught, F.col("amount")).otherwise(0.0)) - AUDIT_COST * total(F.col("predicted"))
+
+
+def tune_audit_cutoff(spark: SparkSession, source_dir: str, metric: Metric = money_recovered) -> DataFrame:
+    """Every number of duplicate claims as the cutoff from which providers are audited, scored by
+    ``metric`` over label, predicted and amount (the reimbursed sum of a provider's duplicates)."""
+    c = claims(spark, source_dir, [*DUP_COLUMNS, "InscClaimAmtReimbursed"], split="train")
+    groups = dup.with_code_key(c).groupBy("BeneID", "Provider", dup.KEY).agg(
+        F.count("*").alias("n"), F.coalesce(F.sum("InscClaimAmtReimbursed"), F.lit(0.0)).alias("paid"))
+    repeated = lambda v: F.sum(F.when(F.col("n") > 1, F.col(v)).otherwise(0))
+    rows = groups.groupBy("Provider").agg(repeated("n").alias("duplicates"), repeated("paid").alias("amount")).join(
+        labelled_providers(labels(spark, source_dir)).withColumnRenamed("PotentialFraud", "label"), "Provider")
+    counts = {"flagged": lambda total: total(F.col("predicted")), "caught": lambda total: total(F.col("predicted") * F.col("label"))}
+    scored = cutoff_scores(rows, "duplicates", {**counts, "net_recovery": metric})
+    best = F.row_number().over(Window.orderBy(F.desc("net_recovery"), F.desc("cutoff"))) == 1
+    return scored.select(*[F.col(c).cast("bigint").alias(c) for c in ("cutoff", "flagged", "caught")],
+                         F.col("net_recovery").cast("double").alias("net_recovery"), best.alias("best"))

@@ -3,11 +3,14 @@ feature tables for labelled train providers and unlabelled test providers."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import features as fe
+from claimlens.operators.claims import all_claim_versions
 from claimlens.operators.graph import network_features as graph_network_features
+from claimlens.operators.history import feature_history
 from claimlens.operators.labels import labelled_providers
 from claimlens.plans.common import claims, labels, patients
 from claimlens.session import new_work_dir
@@ -157,3 +160,28 @@ def normalized_provider_features(spark: SparkSession, source_dir: str) -> DataFr
     return j.select("Provider", nfn.alias("Norm_FraudNeighbors"), share("Gender1").alias("Norm_Gender1"),
                     share("Race1").alias("Norm_Race1"), share("Race2").alias("Norm_Race2"),
                     share("Race3").alias("Norm_Race3"), share("ChronicCond_Diabetes_2").alias("Norm_Diabetes_2"))
+
+
+HISTORY_COLUMNS = ["PatientType", "ClaimID", "received_at", "Provider", "BeneID", "AttendingPhysician", "InscClaimAmtReimbursed", "DeductibleAmtPaid"]
+
+
+def extend_feature_history(spark: SparkSession, source_dir: str, table: str) -> None:
+    """Add the months that the history at ``table`` lacks, as new partitions; earlier months are
+    neither read nor written again."""
+    history = feature_history(all_claim_versions(spark, source_dir, HISTORY_COLUMNS))
+    try:
+        last = spark.read.parquet(table).agg(F.max("month")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    new = history if last is None else history.where(F.col("month") > F.lit(last))
+    new.write.mode("append").partitionBy("month").parquet(table)
+
+
+def provider_feature_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's provider features as known at its end, written by month and read back."""
+    table = f"{new_work_dir(spark, 'provider_feature_history')}/history"
+    extend_feature_history(spark, source_dir, table)
+    return spark.read.schema("Provider string, Claim_Count bigint, Patient_Count bigint, Phys_Count bigint, Avg_Cost double, month date").parquet(
+        table).select("month", "Provider", "Claim_Count", "Patient_Count", "Phys_Count", "Avg_Cost")

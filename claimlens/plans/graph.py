@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators import graph as g
+from claimlens.operators.labels import labelled_providers
+from claimlens.operators.risk import spread_risk
 from claimlens.plans.common import claims, labels
 
 GRAPH_COLUMNS = ["Provider", "AttendingPhysician"]
@@ -47,3 +49,9 @@ def high_degree_subgraph(spark: SparkSession, source_dir: str) -> DataFrame:
 def fraud_rate_by_degree(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fraud share among labelled providers with degree at least 0, 1, 5 and 10."""
     return g.fraud_rate_by_degree(_edges(spark, source_dir), labels(spark, source_dir))
+
+
+def network_fraud_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How close each provider without a label stands to known fraud, over any number of steps in
+    the shared-physician graph."""
+    return spread_risk(_edges(spark, source_dir), labelled_providers(labels(spark, source_dir)))
