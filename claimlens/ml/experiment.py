@@ -262,12 +262,14 @@ def search(grid: dict[str, list], score: Callable[[list[dict], Sequence[int]], l
     """Find the best combination of ``grid`` by successive halving.
 
     ``score(candidates, folds)`` returns the scores of each candidate by fold.  The ends and
-    middles of all ranges are tried on one fold.  The best third, and the values around
+    middles of all ranges are tried on one fold (of more than two ranges, one at a time is moved).  The best third, and the values around
     the best at half the distance, go on with twice as many folds, until all folds count and the
     best has no better neighbour.  Returns the best parameters, and each candidate with
     its mean score and the number of folds that it was tried on."""
     values, last = list(grid.values()), [len(v) - 1 for v in grid.values()]
-    points = set(itertools.product(*[{0, n // 2, n} for n in last]))
+    middle = tuple(n // 2 for n in last)
+    points = set(itertools.product(*[{0, n // 2, n} for n in last])) if len(last) < 3 else {
+        middle, *((*middle[:i], end, *middle[i + 1:]) for i, n in enumerate(last) for end in (0, n))}
     stride = [n // 2 for n in last]
     known: dict[tuple, list[float]] = {}
     used = 1 if len(points) > 3 or any(n > 2 for n in last) else folds
