@@ -3,8 +3,9 @@
 BPE with merges by piece gives every prefix of a text one encoding, so each prefix has
 one last piece.  An automaton lists the pieces that end at a place; the one that
 belongs there is the one that stays apart from the last piece of the text before it when
-those two are merged alone.  That test needs no other part of the text, so one
-pass fills the table in linear time, and the pieces are read off backwards from the end.
+those two are merged alone.  That test undoes the merges at their border, latest first, and
+needs no other part of the text, so one pass fills the table in linear time, and the pieces
+are read off backwards from the end.
 """
 
 from __future__ import annotations
@@ -42,13 +43,15 @@ class Memory(dict):
 
 
 class PieceCodec:
-    """Encodes with a BPE ``.model`` file that has byte pieces and no user-defined symbols."""
+    """Encodes with a BPE ``.model`` file that has byte pieces and no user-defined symbols, and
+    in which every piece ranks behind the two that it is merged from, as training leaves them."""
 
     def __init__(self, model: bytes):
         self.model = m = sentencepiece.SentencePieceProcessor(model_proto=model)
         normal = [i for i in range(m.vocab_size()) if not (m.is_unknown(i) or m.is_control(i) or m.is_byte(i) or m.is_unused(i))]
         self.number = {m.id_to_piece(i): i for i in normal}
-        self.rank = {m.id_to_piece(i): -m.get_score(i) for i in normal}
+        places = {score: n for n, score in enumerate(sorted({m.get_score(i) for i in normal}, reverse=True))}
+        self.rank = {m.id_to_piece(i): places[m.get_score(i)] for i in normal}
         self.byte = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.ends = ahocorasick.Automaton()
         for piece in self.number:
@@ -59,14 +62,15 @@ class PieceCodec:
         self.cut = re.compile("(?s).+" if spanned else f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+").findall
         self.piece = {i: p for p, i in self.number.items()} | {STRANGER: "\0"}
         self.apart = Memory(self.stays_apart)
-        self.whole = Memory(lambda i: self.merge(self.piece[i]) == [self.piece[i]])
+        self.halves = Memory(self.last_merge)
         self.known = Memory(self.ids)
 
-    def merge(self, text: str) -> list[str]:
-        """Pieces of a short text: merge the best neighbours, the first of equals, until none are left."""
-        parts, rank, never = list(text), self.rank.get, float("inf")
+    def last_merge(self, piece: str) -> list[str]:
+        """The two parts that ``piece`` is merged from at last; one part for a character, more for
+        a piece that its own text doesn't merge into."""
+        parts, rank, never = list(piece), self.rank.get, float("inf")
         ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:], strict=False)]
-        while ranks and (best := min(ranks)) < never:
+        while len(ranks) > 1 and (best := min(ranks)) < never:
             k = ranks.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
             del ranks[k]
@@ -74,22 +78,36 @@ class PieceCodec:
                 ranks[k - 1] = rank(parts[k - 1] + parts[k], never)
             if k < len(ranks):
                 ranks[k] = rank(parts[k] + parts[k + 1], never)
+        if len(parts) == 2 and any(len(p) > 1 and rank(p) > rank(piece) for p in parts):
+            raise ValueError(f"piece {piece!r} ranks before a part of it")
         return parts
 
     def stays_apart(self, pair: int) -> bool:
-        """Whether two pieces (their numbers in one) merge into themselves when they stand alone."""
-        two = [self.piece[pair >> 20], self.piece[pair & STRANGER]]
-        return self.merge("".join(two)) == two
+        """Whether two pieces (their numbers in one) merge into themselves when they stand alone.
+
+        Going back in time, the parts at the border must never have had a merge with each other
+        that was due before the one that took them in.  Of equal merges the left one is due first."""
+        left, right = self.piece[pair >> 20], self.piece[pair & STRANGER]
+        rank, halves, never = self.rank, self.halves, float("inf")
+        if len(halves[right]) > 2:
+            return False
+        due = never
+        while rank.get(left + right, never) >= due:
+            if len(left) > 1 and (len(right) == 1 or rank[left] > rank[right]):
+                due, left = rank[left], halves[left][1]
+            elif len(right) > 1:
+                due, right = rank[right] + 1, halves[right][0]
+            else:
+                return True
+        return False
 
     def last_pieces(self, text: str) -> list[int]:
         """For every length n, the last piece of the first n characters (the first entry is unused)."""
-        last = [STRANGER] * (len(text) + 1)  # characters without a piece stand alone
+        last = [STRANGER] * (len(text) + 1)  # characters without a piece stand alone, and so does the start
         done, apart = -1, self.apart
         for end, (back, piece) in self.ends.iter(text):
-            if end > done:
-                start = end - back
-                if apart[last[start] << 20 | piece] if start else self.whole[piece]:
-                    last[end + 1], done = piece, end
+            if end != done and apart[last[end - back] << 20 | piece]:
+                last[end + 1], done = piece, end
         return last
 
     def ids(self, word: str) -> array:
