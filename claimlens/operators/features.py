@@ -10,7 +10,7 @@ Plan: one aggregation chain instead of one group-by per feature.
    groups with more than one member.
 3. Patient attributes join at (Provider, BeneID) grain - one row per patient
    visit pattern, not per claim.
-4. Everything rolls up to Provider with plain sums and conditional counts, so no
+4. Everything rolls up to Provider in one aggregate with plain sums and conditional counts, so no
    ``count(distinct)`` (and no ``Expand``) is needed for the distinct-patient
    counts: each (Provider, BeneID) row is already one distinct patient.
 
@@ -81,9 +81,9 @@ def patient_rollup(claims: DataFrame) -> DataFrame:
     )
 
 
-def provider_claim_stats(pp: DataFrame) -> DataFrame:
-    """Provider-grain claim features from ``patient_rollup`` rows."""
-    agg = pp.groupBy("Provider").agg(
+def _claim_sums() -> list[Column]:
+    """Aggregates of ``patient_rollup`` rows that ``_claim_columns`` reads."""
+    return [
         F.count(F.lit(1)).alias("Patient_Count"),
         F.sum("n").alias("Claim_Count"),
         F.sum("n_in").alias("Inpatient_Count"),
@@ -94,12 +94,14 @@ def provider_claim_stats(pp: DataFrame) -> DataFrame:
         F.sum("nophys").alias("NoPhysicianCount"),
         *[F.sum(f"p{i}").alias(f"Procedure_{i}_Count") for i in range(1, 6)],
         *[F.sum(f"d{i}").alias(f"Diagnosis_{i}_Count") for i in range(1, 10)],
-    )
+    ]
+
+
+def _claim_columns() -> list[Column]:
     svc = (F.when(F.col("Inpatient_Count") == F.col("Claim_Count"), F.lit(INPATIENT))
            .when(F.col("Inpatient_Count") == 0, F.lit(OUTPATIENT))
            .otherwise(F.lit("Both_Service")))
-    return agg.select(
-        "Provider",
+    return [
         F.col("Patient_Count").cast("bigint").alias("Patient_Count"),
         F.col("Claim_Count").cast("bigint").alias("Claim_Count"),
         svc.alias("Service_Type"),
@@ -114,7 +116,12 @@ def provider_claim_stats(pp: DataFrame) -> DataFrame:
         F.col("NoPhysicianCount").cast("bigint").alias("NoPhysicianCount"),
         *[F.col(f"Procedure_{i}_Count").cast("bigint") for i in range(1, 6)],
         *[F.col(f"Diagnosis_{i}_Count").cast("bigint") for i in range(1, 10)],
-    )
+    ]
+
+
+def provider_claim_stats(pp: DataFrame) -> DataFrame:
+    """Provider-grain claim features from ``patient_rollup`` rows."""
+    return pp.groupBy("Provider").agg(*_claim_sums()).select("Provider", *_claim_columns())
 
 
 def service_dummies() -> list[Column]:
@@ -132,29 +139,33 @@ def physician_counts(claims: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("Phys_Count"))
 
 
-def provider_patient_stats(pp: DataFrame, patients: DataFrame, split: str) -> DataFrame:
-    """Provider-grain patient features: Avg_Age, gender, race and condition patient counts.
-
-    ``patients`` are the cleaned rows; only those of ``split`` are joined.  Each
-    (Provider, BeneID) row is one distinct patient, so the counts are sums.
-    """
+def _with_patients(pp: DataFrame, patients: DataFrame, split: str) -> DataFrame:
+    """``pp`` rows with the attributes of their patient in ``split`` and the age at the mean claim start."""
     cond_cols = [f"ChronicCond_{c}" for c in FEATURE_CONDITIONS]
     pat = patients.where(F.col("split") == F.lit(split)).select("BeneID", "DOB", "Gender", "Race", *cond_cols)
-    j = pp.select("Provider", "BeneID", "n", "start_sum").join(pat, on="BeneID", how="left")
     mean_start = F.col("start_sum") / F.col("n")
     age = (mean_start - F.datediff("DOB", _epoch())) / F.lit(DAYS_PER_YEAR)
-    j = j.withColumn("_age", F.when(F.col("DOB").isNotNull(), age))
-    aggs = [F.avg("_age").alias("_avg_age")]
-    aggs += [F.count_if(F.col("Gender") == g).alias(f"Gender{g}") for g in GENDERS]
+    return pp.join(pat, on="BeneID", how="left").withColumn("_age", F.when(F.col("DOB").isNotNull(), age))
+
+
+def _patient_counts() -> list[Column]:
+    """Each (Provider, BeneID) row is one distinct patient, so the counts are sums."""
+    aggs = [F.count_if(F.col("Gender") == g).alias(f"Gender{g}") for g in GENDERS]
     aggs += [F.count_if(F.col("Race") == r).alias(f"Race{r}") for r in RACES]
-    for c in FEATURE_CONDITIONS:
-        aggs += [F.count_if(F.col(f"ChronicCond_{c}") == 1).alias(f"ChronicCond_{c}_1"),
-                 F.count_if(F.col(f"ChronicCond_{c}") == 2).alias(f"ChronicCond_{c}_2")]
-    out = j.groupBy("Provider").agg(*aggs)
-    names = [f"Gender{g}" for g in GENDERS] + [f"Race{r}" for r in RACES]
-    names += [f"ChronicCond_{c}_{v}" for c in FEATURE_CONDITIONS for v in (1, 2)]
-    return out.select("Provider", F.col("_avg_age").cast("int").alias("Avg_Age"),
-                      *[F.col(n).cast("bigint").alias(n) for n in names])
+    return aggs + [F.count_if(F.col(f"ChronicCond_{c}") == v).alias(f"ChronicCond_{c}_{v}")
+                   for c in FEATURE_CONDITIONS for v in (1, 2)]
+
+
+PATIENT_COUNTS = [f"Gender{g}" for g in GENDERS] + [f"Race{r}" for r in RACES]
+PATIENT_COUNTS += [f"ChronicCond_{c}_{v}" for c in FEATURE_CONDITIONS for v in (1, 2)]
+
+
+def provider_patient_stats(pp: DataFrame, patients: DataFrame, split: str) -> DataFrame:
+    """Provider-grain patient features: Avg_Age, gender, race and condition patient counts.
+
+    ``patients`` are the cleaned rows; only those of ``split`` are joined."""
+    j = _with_patients(pp.select("Provider", "BeneID", "n", "start_sum"), patients, split)
+    return j.groupBy("Provider").agg(F.avg("_age").cast("int").alias("Avg_Age"), *_patient_counts())
 
 
 # Column order of the provider feature table.
@@ -177,11 +188,10 @@ def base_features(claims: DataFrame, patients: DataFrame, split: str) -> DataFra
     Providers keep a row with zero counts even when no patient row matches, and
     the ratios to physicians are null when no physician is known.
     """
-    pp = patient_rollup(claims)
-    stats = provider_claim_stats(pp)
-    phys = physician_counts(claims)
-    pats = provider_patient_stats(pp, patients, split)
-    j = stats.join(phys, on="Provider", how="left").join(pats, on="Provider", how="left")
+    rows = _with_patients(patient_rollup(claims), patients, split)
+    stats = rows.groupBy("Provider").agg(*_claim_sums(), F.avg("_age").cast("int").alias("Avg_Age"), *_patient_counts())
+    j = stats.select("Provider", *_claim_columns(), "Avg_Age", *PATIENT_COUNTS).join(
+        physician_counts(claims), on="Provider", how="left")
     j = j.withColumn("Phys_Count", F.coalesce(F.col("Phys_Count"), F.lit(0)).cast("bigint"))
     j = j.select(
         "*",
@@ -189,6 +199,4 @@ def base_features(claims: DataFrame, patients: DataFrame, split: str) -> DataFra
         rounded_ratio("Claim_Count", "Phys_Count").alias("Norm_Claim_Count"),
         *service_dummies(),
     )
-    zero_fill = [c for c in BASE_FEATURE_ORDER if c.startswith(("Gender", "Race", "ChronicCond_"))]
-    j = j.na.fill(0, zero_fill)
     return j.select(*BASE_FEATURE_ORDER, "NoPhysicianCount", *SLOT_ORDER)

@@ -101,25 +101,33 @@ def provider_missing_physicians(spark: SparkSession, source_dir: str) -> DataFra
         F.count_if(F.col("AttendingPhysician").isNull()).cast("bigint").alias("NoPhysicianCount"))
 
 
+def _stored_network(c: DataFrame, spark: SparkSession, source_dir: str, folder: str) -> DataFrame:
+    path = f"{folder}/network_features"
+    graph_network_features(c, labels(spark, source_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def network_features(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Degree, fraud-connected flag, claims without physician and fraudulent
     neighbours per provider, over current claims of both splits.  The table is
     written to a folder (by default a new one) and read from there by the feature jobs."""
     c = claims(spark, source_dir, ["Provider", "AttendingPhysician"])
-    path = f"{out_dir or new_work_dir(spark, 'network_features')}/network_features"
-    graph_network_features(c, labels(spark, source_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return _stored_network(c, spark, source_dir, out_dir or new_work_dir(spark, "network_features"))
 
 
 def provider_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 64-column feature table: one row per labelled train provider with claims."""
-    base = fe.base_features(_train_claims(spark, source_dir), patients(spark, source_dir), "train")
-    base = base.drop("NoPhysicianCount")
-    net = network_features(spark, source_dir)
+    """The 64-column feature table: one row per labelled train provider with claims.
+
+    The raw claim tables are read once: their current claims are written with the columns that
+    features need, and every part of the table reads its few columns from there."""
+    work = new_work_dir(spark, "provider_features")
+    claims(spark, source_dir, [*fe.CLAIM_FEATURE_COLUMNS, "split"]).write.parquet(f"{work}/current_claims")
+    current = spark.read.parquet(f"{work}/current_claims")
+    net = _stored_network(current, spark, source_dir, work)
+    base = fe.base_features(current.where("split = 'train'"), patients(spark, source_dir), "train").drop("NoPhysicianCount")
     lab = labelled_providers(labels(spark, source_dir))
     out = base.join(lab, on="Provider", how="inner").join(net, on="Provider", how="left")
-    out = out.na.fill(0, fe.NETWORK_ORDER)
-    return out.select(*fe.FEATURE_ORDER)
+    return out.na.fill(0, fe.NETWORK_ORDER).select(*fe.FEATURE_ORDER)
 
 
 PUBLISHED_COLUMNS = ["Provider", "Service_Type", "Claim_Count", "Patient_Count", "Phys_Count", "Norm_Claim_Count", "Avg_Cost",
