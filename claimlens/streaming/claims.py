@@ -1,22 +1,24 @@
 """Streaming claim jobs.
 
 Claims are read with ``readStream`` from the claim tables' folder; progress is
-kept in a checkpoint folder so a restart neither loses nor repeats input.  Jobs
-that keep their own tables do so from ``foreachBatch``, writing each batch's
-output into a folder named after the batch id: a batch replayed after a failure
+kept in a checkpoint folder so a restart neither loses nor repeats input.  What a job
+has to remember of earlier claims lies in Spark's state store.  Results are
+appended from ``foreachBatch``, each batch's output in a folder named after the batch id: a batch replayed after a failure
 finds its folder complete and writes nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from claimlens.functions.columns import joined_key, week_index
 from claimlens.operators.merge import _fs
 from claimlens.schemas import CLAIM_SCHEMAS, CLAIM_TABLES, CODE_KEY, INPATIENT, OUTPATIENT
 from claimlens.session import new_work_dir
 from claimlens.sources.tables import table_path
+from claimlens.streaming.state import DuplicateGroups, SharedPhysicians
 
 
 def claim_stream(spark: SparkSession, source_dir: str, kinds=(INPATIENT, OUTPATIENT), columns=None) -> DataFrame:
@@ -102,82 +104,45 @@ def stream_weekly_provider_claims(spark: SparkSession, source_dir: str, work_dir
     return firsts.groupBy("Provider", week_index("ClaimStartDt").alias("week")).agg(F.count(F.lit(1)).alias("claims"))
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run_keyed(rows: DataFrame, key: list[str], processor: StatefulProcessor, work: str) -> DataFrame:
+    """Feed the stream ``rows`` to ``processor`` key by key until all that has arrived is taken in.
+    Returns all rows given so far, which each batch appended to a table under ``work``."""
+    spark, out = rows.sparkSession, f"{work}/changes"
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # the store that holds more than fits in memory
+    try:
+        changes = rows.groupBy(*key).transformWithState(processor, processor.OUTPUT, "Update", "None")
+        _run(changes.writeStream.outputMode("update").foreachBatch(lambda batch, n: _write_once(spark, batch, out, n))
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+    return _read_all(spark, out, processor.OUTPUT)
+
+
 def stream_provider_edges(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the shared-physician provider graph current as claims arrive; each edge
-    carries the receipt time at which its two providers first shared a physician."""
+    """Keep the shared-physician provider graph current as claims arrive, in any order; each
+    edge carries the receipt time at which its two providers first shared a physician."""
     work = work_dir or new_work_dir(spark, "stream_provider_edges")
     s = claim_stream(spark, source_dir, columns=["Provider", "AttendingPhysician", "received_at"])
-    pairs_dir, edges_dir = f"{work}/pairs", f"{work}/edges"
-    pair_schema = "Physician string, Provider string, first_seen timestamp_ntz"
-    edge_schema = "src string, dst string, since timestamp_ntz"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if _committed(spark, f"{edges_dir}/batch={batch_id}"):
-            return
-        seen = _read_all_before(spark, pairs_dir, pair_schema, batch_id)
-        new = (batch.where(F.col("AttendingPhysician").isNotNull())
-               .groupBy(F.col("AttendingPhysician").alias("Physician"), "Provider")
-               .agg(F.min("received_at").alias("first_seen")))
-        new = new.join(seen.select("Physician", "Provider"), on=["Physician", "Provider"], how="left_anti").persist()
-        _write_once(spark, new, pairs_dir, batch_id)
-        touched = new.select("Physician").distinct()
-        allp = seen.join(touched, on="Physician", how="left_semi").unionByName(new)
-        a = new.select("Physician", F.col("Provider").alias("p1"), F.col("first_seen").alias("t1"))
-        b = allp.select("Physician", F.col("Provider").alias("p2"), F.col("first_seen").alias("t2"))
-        e = a.join(b, on="Physician").where(F.col("p1") != F.col("p2"))
-        e = e.select(F.least("p1", "p2").alias("src"), F.greatest("p1", "p2").alias("dst"),
-                     F.greatest("t1", "t2").alias("t"))
-        e = e.groupBy("src", "dst").agg(F.min("t").alias("since"))
-        old = _read_all_before(spark, edges_dir, edge_schema, batch_id)
-        e = e.join(old.select("src", "dst"), on=["src", "dst"], how="left_anti")
-        _write_once(spark, e, edges_dir, batch_id)
-        new.unpersist()
-
-    q = (s.writeStream.foreachBatch(step).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    _run(q)
-    return _read_all(spark, edges_dir, edge_schema)
-
-
-def _read_all_before(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
-    paths = [p for p in _batches(spark, folder) if int(p.rsplit("=", 1)[1]) < batch_id]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    edges = _run_keyed(s.where(F.col("AttendingPhysician").isNotNull()), ["AttendingPhysician"], SharedPhysicians(), work)
+    return edges.groupBy("src", "dst").agg(F.min("since").alias("since"))
 
 
 def stream_duplicate_alerts(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Alert once per group of outpatient claims sharing patient, provider and codes,
-    when its second distinct claim arrives."""
+    """Alert once per group of outpatient claims sharing patient, provider and codes, when its
+    second distinct claim arrives.  Returns every group that raised an alert, with its claims so
+    far and the time at which the second of them was received, whatever order they came in."""
     work = work_dir or new_work_dir(spark, "stream_duplicate_alerts")
-    cols = ["ClaimID", "BeneID", "Provider", "received_at", *CODE_KEY]
-    s = claim_stream(spark, source_dir, kinds=(OUTPATIENT,), columns=cols)
-    claims_dir, alerts_dir = f"{work}/claims", f"{work}/alerts"
-    claim_schema = "BeneID string, Provider string, code_key string, ClaimID string, first_seen timestamp_ntz"
-    alert_schema = "BeneID string, Provider string, code_key string, first_alert_at timestamp_ntz"
+    s = claim_stream(spark, source_dir, kinds=(OUTPATIENT,), columns=["ClaimID", "BeneID", "Provider", "received_at", *CODE_KEY])
     key = ["BeneID", "Provider", "code_key"]
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if _committed(spark, f"{alerts_dir}/batch={batch_id}"):
-            return
-        seen = _read_all_before(spark, claims_dir, claim_schema, batch_id)
-        new = (batch.withColumn("code_key", joined_key(CODE_KEY))
-               .groupBy(*key, "ClaimID").agg(F.min("received_at").alias("first_seen")))
-        new = new.join(seen.select("ClaimID", *key), on=[*key, "ClaimID"], how="left_anti").persist()
-        _write_once(spark, new, claims_dir, batch_id)
-        groups = new.select(*key).distinct()
-        members = seen.join(groups, on=key, how="left_semi").unionByName(new)
-        # Only two rows of a group matter, so the rest is dropped before the shuffle.
-        arrival = F.row_number().over(Window.partitionBy(*key).orderBy("first_seen", "ClaimID"))
-        second = members.withColumn("arrival", arrival).where("arrival = 2")
-        fired = _read_all_before(spark, alerts_dir, alert_schema, batch_id)
-        alerts = second.select(*key, F.col("first_seen").alias("first_alert_at")).join(fired.select(*key), on=key, how="left_anti")
-        _write_once(spark, alerts, alerts_dir, batch_id)
-        new.unpersist()
-
-    q = (s.writeStream.foreachBatch(step).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    _run(q)
-    counts = _read_all(spark, claims_dir, claim_schema).groupBy(*key).agg(F.count(F.lit(1)).alias("claims"))
-    alerts = _read_all(spark, alerts_dir, alert_schema)
-    return alerts.join(counts, on=key, how="inner").select(*key, F.col("claims").cast("bigint"), "first_alert_at")
+    rows = s.select("BeneID", "Provider", joined_key(CODE_KEY).alias("code_key"), "ClaimID", "received_at")
+    # Counts only grow and times only move back, so these give each group's last row.
+    return _run_keyed(rows, key, DuplicateGroups(), work).groupBy(*key).agg(
+        F.max("claims").alias("claims"), F.min("first_alert_at").alias("first_alert_at"))

@@ -1,0 +1,87 @@
+"""Keyed state of the claim streams, held in Spark's state store.
+
+Each processor sees one key's new rows and its own state only, so a batch costs what it
+brings, however many claims came before.  Receipts may arrive in any order: a version that was
+received earlier than those seen so far corrects the times that were given out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import Row
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+RECEIPT = "first_seen timestamp_ntz"
+
+
+def earliest(rows: Iterable[Row], name: str) -> dict:
+    """The least ``received_at`` per value of the column ``name``."""
+    out = {}
+    for r in rows:
+        if r[name] not in out or r.received_at < out[r[name]]:
+            out[r[name]] = r.received_at
+    return out
+
+
+class DuplicateGroups(StatefulProcessor):
+    """Groups of claims with equal patient, provider and codes.
+
+    Remembers when each claim of a group was first received, and apart from that only the two
+    earliest claims, since the second one raises the alert.  Gives a row whenever a group of two or
+    more claims changes; ``alert`` is true in its first row alone."""
+
+    OUTPUT = "BeneID string, Provider string, code_key string, claims bigint, first_alert_at timestamp_ntz, alert boolean"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", "ClaimID string", RECEIPT)
+        self.first = handle.getValueState(
+            "first", "claims bigint, id1 string, t1 timestamp_ntz, id2 string, t2 timestamp_ntz")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        claims, id1, t1, id2, t2 = before = tuple(self.first.get() or (0, None, None, None, None))
+        first = {i: t for i, t in ((id1, t1), (id2, t2)) if i is not None}
+        for claim, t in earliest(rows, "ClaimID").items():
+            known = self.seen.getValue((claim,)) if claims and self.seen.containsKey((claim,)) else None
+            if known is None or t < known[0]:
+                claims += known is None
+                self.seen.updateValue((claim,), (t,))
+                first[claim] = t
+                first = dict(sorted(first.items(), key=lambda c: (c[1], c[0]))[:2])
+        (id1, t1), (id2, t2) = [*first.items(), (None, None)][:2]
+        after = (claims, id1, t1, id2, t2)
+        if after != before:
+            self.first.update(after)
+            if claims > 1 and (claims, t2) != (before[0], before[4]):
+                yield Row(BeneID=key[0], Provider=key[1], code_key=key[2], claims=claims, first_alert_at=t2, alert=before[0] < 2)
+
+    def close(self) -> None:
+        pass
+
+
+class SharedPhysicians(StatefulProcessor):
+    """Providers that name one physician, with the time each first did.
+
+    Gives a row for every pair of providers that is new or known to be older than thought."""
+
+    OUTPUT = "src string, dst string, since timestamp_ntz"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", "Provider string", RECEIPT)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        new = earliest(rows, "Provider")
+        known = {p[0]: t[0] for p, t in self.seen.iterator()}
+        for provider, t in new.items():
+            before = known.get(provider)
+            if before is not None and before <= t:
+                continue
+            for other, since in known.items():
+                if other != provider and (before is None or since < before):
+                    src, dst = sorted((provider, other))
+                    yield Row(src=src, dst=dst, since=max(t, since))
+            known[provider] = t
+            self.seen.updateValue((provider,), (t,))
+
+    def close(self) -> None:
+        pass

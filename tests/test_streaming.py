@@ -32,8 +32,8 @@ def test_rerun_on_same_checkpoint_is_stable(spark, sf0001, name):
     assert first == again
 
 
-@pytest.mark.parametrize("name,order", [(JOBS[0], "descending"), (JOBS[0], "ascending"), (JOBS[1], "ascending"),
-                                        (JOBS[2], "ascending")])
+@pytest.mark.parametrize("order", ["descending", "ascending"])
+@pytest.mark.parametrize("name", JOBS)
 def test_several_batches_and_restarts_equal_one_batch(spark, sf0001, tmp_path, name, order):
     tables = {t: pq.read_table(os.path.join(sf0001, f"{t}.parquet")).sort_by([("received_at", order)])
               for t in ("inpatient_claims", "outpatient_claims")}
@@ -45,3 +45,14 @@ def test_several_batches_and_restarts_equal_one_batch(spark, sf0001, tmp_path, n
             pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
         result = getattr(st, name)(spark, str(tmp_path / "in"), str(tmp_path / "work"))
     assert_same(result, sf0001, sql(name))
+
+
+def test_each_alert_is_raised_once(spark, sf0001, tmp_path):
+    table = pq.read_table(os.path.join(sf0001, "outpatient_claims.parquet"))
+    folder = tmp_path / "in" / "outpatient_claims.parquet"
+    folder.mkdir(parents=True)
+    for part in range(2):
+        pq.write_table(table.slice(part * 1200, 1200), folder / f"{part}.parquet")
+        groups = st.stream_duplicate_alerts(spark, str(tmp_path / "in"), str(tmp_path / "work")).count()
+    raised = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "work" / "changes")).where("alert")
+    assert raised.count() == raised.select("BeneID", "Provider", "code_key").distinct().count() == groups > 0
