@@ -3,6 +3,8 @@ weekdays, admit-code trends and label time profiles.  Empty buckets are absent."
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,18 +58,18 @@ def diagnosis_trend(spark: SparkSession, source_dir: str, k: int = 10) -> DataFr
             .agg(F.sum("n").cast("bigint").alias("claims")))
 
 
-# Months reported by the provider-by-month pivot; any calendar month can be added.
-REPORTED_MONTHS = [1, 6, 12]
-
-
-def provider_month_pivot(spark: SparkSession, source_dir: str, months=REPORTED_MONTHS) -> DataFrame:
-    """Provider by calendar month claim counts (years pooled, zeros filled).
+def month_pivot(claims: DataFrame, months: Iterable[int] = range(1, 13)) -> DataFrame:
+    """Provider by calendar month claim counts (years pooled, zeros filled), by default of all months.
 
     Conditional counts in one aggregate give the pivot without a second pass to
     discover the month values."""
-    c = claims(spark, source_dir, ["Provider", "ClaimStartDt"])
     m = F.month("ClaimStartDt")
-    return c.groupBy("Provider").agg(*[F.count_if(m == i).cast("bigint").alias(f"m{i:02d}") for i in months])
+    return claims.groupBy("Provider").agg(*[F.count_if(m == i).cast("bigint").alias(f"m{i:02d}") for i in months])
+
+
+def provider_month_pivot(spark: SparkSession, source_dir: str, months: Iterable[int] = (1, 6, 12)) -> DataFrame:
+    """Claims per provider in January, June and December, or in the ``months`` named."""
+    return month_pivot(claims(spark, source_dir, ["Provider", "ClaimStartDt"]), months)
 
 
 def monthly_activity_by_label(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import datetime as dt
 
-from claimlens.operators.features import FEATURE_ORDER
-from claimlens.plans.features import provider_features
+from claimlens.operators.features import BASE_FEATURE_ORDER, FEATURE_ORDER
+from claimlens.plans.features import normalized_provider_features, provider_features
+from claimlens.plans.features import test_provider_features as unlabelled_features
 from claimlens.schemas import (
     BENEFICIARY_SCHEMA,
     CONDITION_COLUMNS,
@@ -21,29 +22,32 @@ def _write(spark, folder, name, schema, rows):
 
 def _claim(claim, provider, patient, first, last, amount, physician, **more):
     return {"ClaimID": claim, "Provider": provider, "BeneID": patient, "ClaimStartDt": first, "ClaimEndDt": last,
-            "InscClaimAmtReimbursed": amount, "AttendingPhysician": physician, "split": "train",
+            "InscClaimAmtReimbursed": amount, "AttendingPhysician": physician,
             "received_at": dt.datetime(2009, 3, 1), **more}
 
 
-def test_every_feature_of_two_providers(spark, tmp_path):
-    # Made-up claims, patients and labels.
+def _tables(spark, tmp_path, split):
+    """Made-up claims, patients and labels of two providers."""
     day = lambda n: dt.date(2009, 1, n)
     _write(spark, tmp_path, "inpatient_claims", INPATIENT_SCHEMA, [
         _claim("I1", "P1", "B1", day(1), day(5), 100.0, "D1", DeductibleAmtPaid=20.0, ClmDiagnosisCode_1="a",
-               ClmProcedureCode_1="x")])
-    repeated = {"ClmDiagnosisCode_1": "b", "ClmDiagnosisCode_2": "c"}
+               ClmProcedureCode_1="x", split=split)])
+    repeated = {"ClmDiagnosisCode_1": "b", "ClmDiagnosisCode_2": "c", "split": split}
     _write(spark, tmp_path, "outpatient_claims", OUTPATIENT_SCHEMA, [
         _claim("O1", "P1", "B1", day(3), day(3), 10.0, "D1", **repeated),
         _claim("O2", "P1", "B1", day(3), day(3), 10.0, "D1", **repeated),
-        _claim("O3", "P1", "B2", day(10), day(12), 20.0, None, ClmDiagnosisCode_9="z"),
-        _claim("O4", "P2", "B2", day(20), day(20), 5.0, "D1", DeductibleAmtPaid=2.0)])
+        _claim("O3", "P1", "B2", day(10), day(12), 20.0, None, ClmDiagnosisCode_9="z", split=split),
+        _claim("O4", "P2", "B2", day(20), day(20), 5.0, "D1", DeductibleAmtPaid=2.0, split=split)])
     _write(spark, tmp_path, "beneficiaries", BENEFICIARY_SCHEMA, [
-        {"BeneID": "B1", "DOB": "1949-01-01", "Gender": 1, "Race": 1, "split": "train", **dict.fromkeys(CONDITION_COLUMNS, 1)},
-        {"BeneID": "B2", "DOB": "1929-01-01", "Gender": 2, "Race": 5, "split": "train", **dict.fromkeys(CONDITION_COLUMNS, 2)}])
+        {"BeneID": "B1", "DOB": "1949-01-01", "Gender": 1, "Race": 1, "split": split, **dict.fromkeys(CONDITION_COLUMNS, 1)},
+        {"BeneID": "B2", "DOB": "1929-01-01", "Gender": 2, "Race": 5, "split": split, **dict.fromkeys(CONDITION_COLUMNS, 2)}])
     _write(spark, tmp_path, "provider_labels", LABEL_SCHEMA, [
-        {"Provider": "P1", "PotentialFraud": "Yes", "split": "train"},
-        {"Provider": "P2", "PotentialFraud": "No", "split": "train"}])
+        {"Provider": "P1", "PotentialFraud": "Yes" if split == "train" else None, "split": split},
+        {"Provider": "P2", "PotentialFraud": "No" if split == "train" else None, "split": split}])
+
 
+def test_every_feature_of_two_providers(spark, tmp_path):
+    _tables(spark, tmp_path, "train")
     got = {r.Provider: r.asDict() for r in provider_features(spark, str(tmp_path)).collect()}
     slots = {c: 0 for c in FEATURE_ORDER if c.startswith(("Procedure_", "Diagnosis_"))}
     assert got["P1"] == {
@@ -65,3 +69,19 @@ def test_every_feature_of_two_providers(spark, tmp_path):
         "PotentialFraud": 0, "NetworkDegree": 1, "isFraudConnected": 1, "NoPhysicianCount": 0, "FraudNeighbor_Count": 1,
         **slots}
     assert list(got["P1"]) == FEATURE_ORDER and len(FEATURE_ORDER) == 64
+
+
+def test_unlabelled_providers_have_the_same_features(spark, tmp_path):
+    for split in ("train", "test"):
+        (tmp_path / split).mkdir()
+        _tables(spark, tmp_path / split, split)
+    known = provider_features(spark, str(tmp_path / "train")).select(*BASE_FEATURE_ORDER).orderBy("Provider").collect()
+    assert unlabelled_features(spark, str(tmp_path / "test")).orderBy("Provider").collect() == known
+    assert unlabelled_features(spark, str(tmp_path / "train")).isEmpty() and len(BASE_FEATURE_ORDER) == 45
+
+
+def test_shares_of_patients_and_neighbours(spark, tmp_path):
+    _tables(spark, tmp_path, "train")
+    got = {r[0]: tuple(r)[1:] for r in normalized_provider_features(spark, str(tmp_path)).collect()}
+    # Fraudulent neighbours, then patients of gender 1, races 1 to 3 and without diabetes.
+    assert got == {"P1": (0.0, 0.5, 0.5, 0.0, 0.0, 0.5), "P2": (1.0, 0.0, 0.0, 0.0, 0.0, 1.0)}
