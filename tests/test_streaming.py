@@ -56,3 +56,19 @@ def test_each_alert_is_raised_once(spark, sf0001, tmp_path):
         groups = st.stream_duplicate_alerts(spark, str(tmp_path / "in"), str(tmp_path / "work")).count()
     raised = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "work" / "changes")).where("alert")
     assert raised.count() == raised.select("BeneID", "Provider", "code_key").distinct().count() == groups > 0
+
+
+def test_duplicate_groups_are_counted_without_python_workers(spark):
+    rows = spark.createDataFrame(
+        [("b", "p", "x", c, t) for c, t in [("c1", 5), ("c2", 9), ("c1", 3), ("c2", 7), ("c1", 3), ("c3", 8)]] + [("b", "p", "y", "c4", 1), ("b", "p", "y", "c4", 2)],
+        "BeneID string, Provider string, code_key string, ClaimID string, day int")
+    rows = rows.selectExpr("* except (day)", "make_timestamp_ntz(2009, 1, day, 0, 0, 0) as received_at").localCheckpoint()
+    groups = st.duplicate_groups(rows)
+    assert [(r.code_key, r.claims, r.first_alert_at.day, r.alert) for r in groups.collect()] == [("x", 3, 7, True)]
+    assert "Python" not in groups._jdf.queryExecution().toString()
+
+
+def test_claims_are_reduced_to_providers_of_a_physician_before_pairing(spark, sf0001, tmp_path):
+    st.stream_provider_edges(spark, sf0001, str(tmp_path))
+    named = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "named"))
+    assert named.count() == named.select("AttendingPhysician", "Provider").distinct().count() > 0
