@@ -63,7 +63,7 @@ class PieceCodec:
         self.piece = {i: p for p, i in self.number.items()} | {STRANGER: "\0"}
         self.apart = Memory(self.stays_apart)
         self.halves = Memory(self.last_merge)
-        self.known = Memory(self.ids)
+        self.known = Memory(lambda word: self.ids(word).tobytes())  # half the size of an array
 
     def last_merge(self, piece: str) -> list[str]:
         """The two parts that ``piece`` is merged from at last; one part for a character, more for
@@ -127,7 +127,10 @@ class PieceCodec:
         """Ids of ``text``, without an id for its end."""
         out = array("i")
         for word in self.cut(self.model.normalize(text)):
-            out.extend(self.known[word] if len(word) < 64 else self.ids(word))
+            if len(word) < 64:
+                out.frombytes(self.known[word])
+            else:
+                out.extend(self.ids(word))
         return out
 
 
@@ -137,6 +140,12 @@ def codec_of(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+@lru_cache(1)
+def decoder_of(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    """Decoding needs neither the tables of a codec nor what it remembers."""
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def default_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -165,7 +174,7 @@ def piece_functions(spark: SparkSession, model_path: str | None = None) -> tuple
 
     @F.arrow_udf("string")
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = codec_of(model.value).model
+        processor = decoder_of(model.value)
         for batch in ids:
             yield pa.array([processor.decode(x.values.to_pylist()) if x.is_valid and len(x) else "" for x in batch], pa.string())
 

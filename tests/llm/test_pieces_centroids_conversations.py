@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import sys
 from functools import cache
 
 import numpy as np
@@ -32,6 +33,13 @@ def test_pieces_of_random_text():
         assert list(codec.encode(text)) == codec.model.encode(text)
 
 
+def test_remembered_words_are_small():
+    with open(pieces.default_model_path(), "rb") as f:
+        codec = pieces.PieceCodec(f.read())
+    ids = codec.encode("plain")
+    assert len(codec.known) == 1 and all(sys.getsizeof(v) < 40 + 4 * len(ids) for v in codec.known.values())
+
+
 def plain_clusters(rows, k=16, rounds=3):
     kept = [(i, [int(np.floor(64 * float(x))) for x in v]) for i, v in rows
             if v is not None and len(v) == 64 and all(x is not None and np.isfinite(x) for x in v)]
